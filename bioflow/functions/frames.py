@@ -46,6 +46,20 @@ def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def side_by_side(*rows: DataFrame) -> DataFrame:
+    """Put several one-row aggregates next to each other as one row.
+
+    Each input is a global aggregate of exactly one row with its own columns;
+    the rows are stacked with the missing columns NULL and folded back into one
+    row, so no join is planned and the result stays a lazy one-row frame.
+    """
+    stacked = rows[0]
+    for r in rows[1:]:
+        stacked = stacked.unionByName(r, allowMissingColumns=True)
+    cols = [c for r in rows for c in r.columns]
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
 def window_start_end(ts: str, duration: str) -> tuple[Column, Column]:
     w = F.window(F.col(ts), duration)
     return w.start, w.end

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,11 +23,22 @@ def labelled(features: DataFrame) -> DataFrame:
     return features.where(F.col(LABEL).isNotNull() & (F.col(LABEL) != 0))
 
 
-def complete(features: DataFrame) -> DataFrame:
-    cond = F.lit(True)
-    for c in YIELD_FEATURES:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    return features.where(cond)
+def as_doubles(features: DataFrame) -> DataFrame:
+    """Features as doubles, the input type of the imputer and the assembler."""
+    return features.withColumns({c: F.col(c).cast("double") for c in YIELD_FEATURES})
+
+
+def yield_pipeline(params: dict) -> Pipeline:
+    """Median imputation of missing features, fitted on the training side, then boosted trees.
+
+    Missing early-culture measurements (an assay not taken, a reactor that read
+    rarely) are filled with the training median, so every batch is scored.
+    """
+    filled = [f"{c}__filled" for c in YIELD_FEATURES]
+    imputer = Imputer(inputCols=list(YIELD_FEATURES), outputCols=filled, strategy="median")
+    assembler = VectorAssembler(inputCols=filled, outputCol="features")
+    gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, lossType="squared", **params)
+    return Pipeline(stages=[imputer, assembler, gbt])
 
 
 def regression_metrics(df: DataFrame, prediction: str, label: str = LABEL) -> DataFrame:
@@ -46,12 +57,10 @@ def fit_yield_model(spark: SparkSession, store: TableStore, features: DataFrame,
     Returns the one-row summary and the run metadata.
     """
     p = {**GBT_PARAMS, **(params or {})}
-    rows = complete(labelled(features)).withColumn("split", split_column(seed, test_fraction, "batch_id"))
-    # The training table is small and reused by every boosting round; cut its lineage once.
+    rows = as_doubles(labelled(features)).withColumn("split", split_column(seed, test_fraction, "batch_id"))
+    # One row per batch, reused by every boosting round; cut its lineage once.
     rows = rows.checkpoint(eager=True)
-    assembler = VectorAssembler(inputCols=list(YIELD_FEATURES), outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, lossType="squared", **p)
-    model = Pipeline(stages=[assembler, gbt]).fit(rows.where(F.col("split") == "train"))
+    model = yield_pipeline(p).fit(rows.where(F.col("split") == "train"))
     scored = model.transform(rows)
     metrics = {}
     for side in ("train", "test"):
@@ -84,9 +93,8 @@ def load_yield_model(store: TableStore) -> tuple[PipelineModel, dict] | None:
 
 
 def predict_yield(model: PipelineModel, meta: dict, features: DataFrame) -> DataFrame:
-    """Prediction with a 95% band from the model's test RMSE; NULL where a feature is missing."""
-    scored = model.transform(complete(features)).select("batch_id", F.col("prediction").alias("predicted_yield"))
-    out = features.select("batch_id").join(scored, "batch_id", "left")
+    """Prediction with a 95% band from the model's test RMSE; missing features are imputed."""
+    out = model.transform(as_doubles(features)).select("batch_id", F.col("prediction").alias("predicted_yield"))
     band = F.lit(1.96 * float(meta.get("test_rmse") or 0.0))
     p = F.col("predicted_yield")
     return out.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bioflow.functions.frames import as_of_literal, newest_per_key
+from bioflow.functions.frames import as_of_literal, newest_per_key, side_by_side
 from bioflow.functions.rules import is_blank, no_filter
 
 # Data-integrity (ALCOA+) flags, in the order failures are listed.
@@ -133,8 +133,7 @@ def compliance_report(audit_log: DataFrame, as_of=None, days: int = 30) -> DataF
     integrity = integrity_flags(df).agg(
         F.count_if("all_compliant").alias("integrity_passed"),
         F.count_if(~F.col("all_compliant")).alias("integrity_failed"))
-    # Each side is one row, so the cross joins stay one row.
-    out = totals.crossJoin(actions).crossJoin(integrity)
+    out = side_by_side(totals, actions, integrity)
     rate = F.coalesce(F.try_divide(F.lit(100.0) * F.col("integrity_passed"),
                                    F.col("integrity_passed") + F.col("integrity_failed")), F.lit(0.0))
     return out.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bioflow.functions.frames import as_of_literal
+from bioflow.functions.frames import as_of_literal, side_by_side
 from bioflow.functions.rules import growth_phase
 from bioflow.operators.alerts import HIGH_RISK, distinct_alerts
 from bioflow.operators.batches import current_batches, predicted_yield
@@ -18,7 +18,7 @@ ATTENTION_SCORE = 80.0
 def plant_kpis(batches: DataFrame, equipment: DataFrame, readings: DataFrame) -> DataFrame:
     """Running batches, mean yield, machines needing attention, operational reactors, latest density.
 
-    Every part is a global aggregate of one row, so the cross joins stay one row.
+    Every part is a global aggregate of one row, folded side by side into the result row.
     """
     cur = current_batches(batches).agg(
         F.count_if(F.col("status") == "In Progress").alias("in_progress_batches"),
@@ -29,7 +29,7 @@ def plant_kpis(batches: DataFrame, equipment: DataFrame, readings: DataFrame) ->
     density = (readings.where(F.col("cell_density").isNotNull())
                .agg(F.max_by("cell_density", F.struct("sensor_timestamp", "reading_id", "ingested_at"))
                     .alias("latest_cell_density")))
-    return cur.crossJoin(machines).crossJoin(reactors).crossJoin(density).select(
+    return side_by_side(cur, machines, reactors, density).select(
         "in_progress_batches", "avg_yield", "machines_attention", "operational_reactors", "latest_cell_density")
 
 

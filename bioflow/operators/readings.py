@@ -269,8 +269,7 @@ SELECT reading_id, sensor_timestamp, bioreactor_id, temperature, ph,
        dissolved_oxygen, agitation_rpm, pressure, cell_density, viable_cell_count, glucose, lactate
 FROM (SELECT * FROM sensor_readings
         QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at DESC) = 1) latest_copy
-WHERE bioreactor_id = 'BR-00001'
-  AND sensor_timestamp >= TIMESTAMPTZ '2025-05-06 00:00:00+00' - INTERVAL 24 HOUR
+WHERE sensor_timestamp >= TIMESTAMPTZ '2025-05-06 00:00:00+00' - INTERVAL 24 HOUR
   AND sensor_timestamp < TIMESTAMPTZ '2025-05-06 00:00:00+00'
 """
 

@@ -70,10 +70,19 @@ def material_trace(material_usage: DataFrame, batches: DataFrame) -> DataFrame:
 def _children(df: DataFrame, key: str, sort_fields: list[str], out_fields: list[str], name: str) -> DataFrame:
     """One sorted array of structs per parent key; the children of one batch are few.
 
-    Aggregating before the join keeps every parent row single.
+    Aggregating before the join keeps every parent row single.  The array is
+    ordered by ``sort_fields`` alone, so children may carry maps, which have no
+    order of their own.
     """
-    sort_struct = F.struct(*[F.col(c) for c in sort_fields + [c for c in out_fields if c not in sort_fields]])
-    arr = F.sort_array(F.collect_list(sort_struct))
+    items = F.collect_list(F.struct(*[F.col(c) for c in dict.fromkeys(sort_fields + out_fields)]))
+
+    def compare(left, right):
+        order = F.lit(0)
+        for c in reversed(sort_fields):
+            order = F.when(left[c] < right[c], -1).when(left[c] > right[c], 1).otherwise(order)
+        return order
+
+    arr = F.array_sort(items, compare)
     return df.groupBy(key).agg(
         F.transform(arr, lambda x: F.struct(*[x[c].alias(c) for c in out_fields])).alias(name))
 

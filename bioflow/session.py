@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import time
 import uuid
 
@@ -19,23 +18,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Written tables, model versions and stream checkpoints live below it, so
-    they survive the loss of any executor.  On a local master with no folder
-    configured, a fresh scratch folder is created and registered; a cluster
-    session must name a shared folder itself.
+    they survive the loss of any executor.  The session must name the folder;
+    it is registered as the checkpoint folder for ``DataFrame.checkpoint``.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
+    if not configured:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="bioflow-")
-        sc.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def lake_root(spark: SparkSession, source_folder: str) -> str:

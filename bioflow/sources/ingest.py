@@ -23,10 +23,16 @@ TEXT_FORMATS = ("json", "csv")
 
 
 def read_landing_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: str = "parquet",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over landed files under a fixed schema; text formats also carry the raw record."""
+                        max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
+    """A stream over the files landed in folder ``source`` under a fixed schema.
+
+    ``file_pattern`` limits the stream to matching file names.  Text formats
+    also carry the raw record of each row.
+    """
     use_utc(spark)
     reader = spark.readStream.format(fmt)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if fmt in TEXT_FORMATS:
         schema = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
         reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
@@ -67,13 +73,13 @@ def _as_dict(progress) -> dict:
 
 def land(spark: SparkSession, source: str, schema: T.StructType, bronze: str, checkpoint: str,
          fmt: str = "parquet", bad_records: str | None = None, time_col: str = "sensor_timestamp",
-         max_files_per_trigger: int | None = None) -> dict:
+         max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> dict:
     """Land raw files into a bronze table partitioned by the UTC date of ``time_col``.
 
     For text input, records that fail to parse go to ``bad_records`` with their
     source text instead of being dropped.
     """
-    stream = read_landing_stream(spark, source, schema, fmt, max_files_per_trigger)
+    stream = read_landing_stream(spark, source, schema, fmt, max_files_per_trigger, file_pattern)
     report = {}
     if fmt in TEXT_FORMATS:
         good = stream.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
