@@ -41,14 +41,16 @@ def predicted_yield(max_density: Column) -> Column:
 # Attribution of readings to the batch running on their reactor
 
 
-def run_segments(current: DataFrame) -> DataFrame:
+def run_segments(current: DataFrame, horizon: Column) -> DataFrame:
     """Split each reactor's timeline into segments with one running batch.
 
     Breakpoints are all batch starts and ends; inside a segment the set of
     running batches is constant, so its winner (latest start, then smallest
     batch id) holds for the whole segment.  Segments are disjoint, so a reading
-    later matches at most one and no deduplication follows the join.  The work
-    is on the batch table, which is small next to the readings.
+    later matches at most one and no deduplication follows the join.  Batches
+    are matched to segments on reactor and the UTC day of the segment start,
+    so a segment meets only the batches running that day, never every batch of
+    its reactor.  Open batches run to ``horizon``.
     """
     b = current.select("bioreactor_id", "batch_id", "start_date", "end_date")
     points = (b.select("bioreactor_id", F.col("start_date").alias("seg_start"))
@@ -57,8 +59,10 @@ def run_segments(current: DataFrame) -> DataFrame:
               .where(F.col("seg_start").isNotNull())
               .distinct())
     segs = points.withColumn("seg_end", F.lead("seg_start").over(
-        Window.partitionBy("bioreactor_id").orderBy("seg_start")))
-    running = segs.join(b, "bioreactor_id").where(
+        Window.partitionBy("bioreactor_id").orderBy("seg_start"))).withColumn("day", F.to_date("seg_start"))
+    last = F.coalesce(F.col("end_date"), F.greatest(horizon, F.col("start_date")))
+    batch_days = b.withColumn("day", F.explode(F.sequence(F.to_date("start_date"), F.to_date(last))))
+    running = segs.join(batch_days, ["bioreactor_id", "day"]).where(
         (F.col("start_date") <= F.col("seg_start"))
         & (F.col("end_date").isNull() | (F.col("end_date") > F.col("seg_start"))))
     winners = newest_per_key(running, ["bioreactor_id", "seg_start"],
@@ -79,7 +83,7 @@ def attribute_times(events: DataFrame, time_col: str, current: DataFrame, horizo
     share of the readings spreads over as many tasks as it has days.
     """
     hz = F.date_add(F.current_timestamp(), 1).cast("timestamp") if horizon is None else as_of_literal(horizon)
-    days = maybe_broadcast(_segment_days(run_segments(current), hz))
+    days = maybe_broadcast(_segment_days(run_segments(current, hz), hz))
     e = events.withColumn("_day", F.to_date(time_col)).alias("e")
     s = days.alias("s")
     cond = ((F.col("e.bioreactor_id") == F.col("s.bioreactor_id")) & (F.col("e._day") == F.col("s.day"))

@@ -23,6 +23,8 @@ OBJECTIVES = 5
 POINTS = {"hard": 20, "medium": 15}
 DEFAULT_POINTS = 10
 WRONG_POINTS = -5
+# Consecutive seq values per block of the running-score prefix sum.
+SEQ_BUCKET = 4096
 
 
 def checklist_table(spark: SparkSession) -> DataFrame:
@@ -31,8 +33,15 @@ def checklist_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "scenario string, action string").withColumn("on_list", F.lit(True))
 
 
-def score_actions(session_actions: DataFrame) -> DataFrame:
-    """Per action: correctness, points, whether it counted, running score and completion."""
+def score_actions(session_actions: DataFrame, bucket_rows: int = SEQ_BUCKET) -> DataFrame:
+    """Per action: correctness, points, whether it counted, running score and completion.
+
+    Completion is found by aggregation: the first use of each checklist action,
+    then per session the latest of those first uses once all five appeared.
+    The running score is a two-level prefix sum: within blocks of
+    ``bucket_rows`` consecutive ``seq`` values, plus the totals of the earlier
+    blocks, so no task ever orders a whole session.
+    """
     spark = session_actions.sparkSession
     acts = session_actions.dropDuplicates(["action_id"])
     acts = acts.join(F.broadcast(checklist_table(spark)), ["scenario", "action"], "left")
@@ -41,21 +50,28 @@ def score_actions(session_actions: DataFrame) -> DataFrame:
               .when(F.col("difficulty") == "hard", F.lit(POINTS["hard"]))
               .when(F.col("difficulty") == "medium", F.lit(POINTS["medium"]))
               .otherwise(F.lit(DEFAULT_POINTS)))
-    order = [F.col("seq"), F.col("action_id")]
-    first_use = Window.partitionBy("session_id", "action").orderBy(*order)
-    session = Window.partitionBy("session_id").orderBy(*order)
-    upto = session.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = session.rowsBetween(Window.unboundedPreceding, -1)
-    scored = (acts.withColumn("correct", correct).withColumn("points", points.cast("int"))
-              .withColumn("_new", (F.col("correct") & (F.row_number().over(first_use) == 1)).cast("int"))
-              .withColumn("_seen", F.sum("_new").over(upto))
-              .withColumn("_seen_before", F.coalesce(F.sum("_new").over(before), F.lit(0))))
-    counted = F.col("_seen_before") < OBJECTIVES
-    return (scored.withColumn("counted", counted)
-            .withColumn("running_score", F.sum(F.when(counted, F.col("points")).otherwise(0)).over(upto).cast("bigint"))
-            .withColumn("completed", F.col("_seen") >= OBJECTIVES)
-            .select("action_id", "session_id", "seq", "action", "correct", "points", "counted", "running_score",
-                    "completed"))
+    acts = (acts.withColumn("correct", correct).withColumn("points", points.cast("int"))
+            .withColumn("_pos", F.struct("seq", "action_id")))
+    first_uses = acts.where("correct").groupBy("session_id", "action").agg(F.min("_pos").alias("_first"))
+    done = (first_uses.groupBy("session_id")
+            .agg(F.count("*").alias("_found"), F.max("_first").alias("_done_at"))
+            .where(F.col("_found") >= OBJECTIVES).select("session_id", "_done_at"))
+    pos, done_at = F.col("_pos"), F.col("_done_at")
+    counted = done_at.isNull() | (pos <= done_at)
+    scored = (acts.join(done, "session_id", "left")
+              .withColumn("counted", counted)
+              .withColumn("completed", done_at.isNotNull() & (pos >= done_at))
+              .withColumn("_pts", F.when(F.col("counted"), F.col("points")).otherwise(0).cast("bigint"))
+              .withColumn("_block", F.floor(F.col("seq") / F.lit(bucket_rows))))
+    block_totals = scored.groupBy("session_id", "_block").agg(F.sum("_pts").alias("_block_pts"))
+    earlier = Window.partitionBy("session_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = block_totals.select("session_id", "_block",
+                                  F.coalesce(F.sum("_block_pts").over(earlier), F.lit(0)).alias("_offset"))
+    inside = (Window.partitionBy("session_id", "_block").orderBy("seq", "action_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = scored.withColumn("_inside", F.sum("_pts").over(inside)).join(offsets, ["session_id", "_block"])
+    return running.select("action_id", "session_id", "seq", "action", "correct", "points", "counted",
+                          (F.col("_inside") + F.col("_offset")).cast("bigint").alias("running_score"), "completed")
 
 
 def session_summary(session_actions: DataFrame) -> DataFrame:

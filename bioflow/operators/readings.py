@@ -130,13 +130,14 @@ def late_arrivals(readings: DataFrame, delay_minutes: float = 60.0) -> DataFrame
 EXCURSION_SPECS = (("temperature", 36.9, 37.1), ("ph", 6.95, 7.05), ("dissolved_oxygen", 40.0, 50.0))
 
 
-def excursions(readings: DataFrame) -> DataFrame:
+def excursions(readings: DataFrame, bucket: str = "hour") -> DataFrame:
     """Maximal runs of consecutive out-of-spec valid readings per reactor and parameter.
 
-    Readings are first split by reactor, parameter and UTC day, so a reactor
-    holding a large share of all rows still spreads over many tasks.  Runs are
-    found inside each day; runs touching a day boundary are then stitched on
-    the much smaller table of runs.
+    Readings are first split by reactor, parameter and UTC time ``bucket``
+    (an hour by default), so a reactor holding a large share of all rows
+    still spreads over many tasks.  Runs are found inside each bucket; runs
+    touching a bucket edge are then stitched on the much smaller table of
+    edge runs.
     """
     valid = valid_readings(readings)
     specs = F.array(*[F.struct(F.lit(p).alias("parameter"), F.col(p).alias("value"),
@@ -146,7 +147,7 @@ def excursions(readings: DataFrame) -> DataFrame:
             .select("bioreactor_id", "sensor_timestamp", "reading_id", "s.parameter", "s.value",
                     (~F.col("s.value").between(F.col("s.low"), F.col("s.high"))).alias("out"),
                     F.greatest(F.col("s.low") - F.col("s.value"), F.col("s.value") - F.col("s.high")).alias("distance"),
-                    F.to_date("sensor_timestamp").alias("day")))
+                    F.date_trunc(bucket, "sensor_timestamp").alias("day")))
     order = [F.col("sensor_timestamp"), F.col("reading_id")]
     day_w = Window.partitionBy("bioreactor_id", "parameter", "day").orderBy(*order)
     marked = (long
@@ -165,21 +166,31 @@ def excursions(readings: DataFrame) -> DataFrame:
                   F.max_by("sensor_timestamp", peak_order).alias("peak_time"),
                   (F.min("pos") == 1).alias("touches_start"),
                   (F.max("pos") == F.max("day_rows")).alias("touches_end")))
-    # The day with readings that precedes each day, per reactor and parameter.
+    # Runs touching no bucket edge are whole episodes.  Only runs at an edge
+    # (at most two per reactor, parameter and bucket) are stitched, so the
+    # ordered pass below grows with the number of buckets, not of readings.
+    edge = F.col("touches_start") | F.col("touches_end")
+    inner = local.where(~edge).select("bioreactor_id", "parameter", "start_time", "end_time", "reading_count",
+                                      "peak_value")
+    edges = local.where(edge)
+    # The bucket with readings that precedes each bucket, per reactor and parameter.
     days = (long.select("bioreactor_id", "parameter", "day").distinct()
             .withColumn("prev_day", F.lag("day").over(Window.partitionBy("bioreactor_id", "parameter").orderBy("day"))))
-    open_ends = (local.where("touches_end")
+    open_ends = (edges.where("touches_end")
                  .select("bioreactor_id", "parameter", F.col("day").alias("prev_day"), F.lit(True).alias("prev_open")))
-    linked = (local.join(days, ["bioreactor_id", "parameter", "day"], "left")
+    linked = (edges.join(days, ["bioreactor_id", "parameter", "day"], "left")
               .join(open_ends, ["bioreactor_id", "parameter", "prev_day"], "left")
               .withColumn("continues", F.col("touches_start") & F.coalesce(F.col("prev_open"), F.lit(False))))
     run_w = (Window.partitionBy("bioreactor_id", "parameter").orderBy("start_time")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     stitched = linked.withColumn("episode", F.sum(F.when(F.col("continues"), 0).otherwise(1)).over(run_w))
-    episodes = (stitched.groupBy("bioreactor_id", "parameter", "episode")
-                .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
-                     F.sum("reading_count").alias("reading_count"),
-                     F.max_by("peak_value", F.struct(F.col("peak_distance"), -F.unix_micros("peak_time"))).alias("peak_value")))
+    joined = (stitched.groupBy("bioreactor_id", "parameter", "episode")
+              .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+                   F.sum("reading_count").alias("reading_count"),
+                   F.max_by("peak_value", F.struct(F.col("peak_distance"), -F.unix_micros("peak_time")))
+                   .alias("peak_value"))
+              .drop("episode"))
+    episodes = inner.unionByName(joined)
     return episodes.select(
         "bioreactor_id", "parameter", "start_time", "end_time", F.col("reading_count").cast("bigint"),
         ((F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(6e7)).alias("duration_minutes"),
