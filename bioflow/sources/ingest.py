@@ -83,8 +83,10 @@ def land(spark: SparkSession, source: str, schema: T.StructType, bronze: str, ch
     report = {}
     if fmt in TEXT_FORMATS:
         good = stream.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+        # The parsed fields ride along: a stream may not select the raw-record column alone.
         bad = stream.where(F.col(CORRUPT).isNotNull()).select(
-            F.col(CORRUPT).alias("source_text"), F.current_timestamp().alias("rejected_at"))
+            F.col(CORRUPT).alias("source_text"), F.current_timestamp().alias("rejected_at"),
+            *[F.col(f.name) for f in schema.fields])
         if bad_records:
             report["bad"] = run_available(bad, bad_records, f"{checkpoint}/bad")
         stream = good
