@@ -126,6 +126,25 @@ def late_arrivals(readings: DataFrame, delay_minutes: float = 60.0) -> DataFrame
         "bioreactor_id", "reading_date", "late_count", "total_count", "max_delay_minutes")
 
 
+def reading_coverage(readings: DataFrame) -> DataFrame:
+    """Per reactor and UTC day: readings, active clock hours, first and last reading and the longest gap.
+
+    A probe that goes silent shows as few active hours or a long gap before
+    its hourly metrics look wrong.  Gaps are measured inside a reactor-day, so
+    the ordered pass never spans a reactor's whole history.
+    """
+    r = (distinct_readings(readings).select("reading_id", "bioreactor_id", "sensor_timestamp")
+         .withColumn("reading_date", F.to_date("sensor_timestamp")))
+    w = Window.partitionBy("bioreactor_id", "reading_date").orderBy("sensor_timestamp", "reading_id")
+    ts = F.col("sensor_timestamp")
+    gap = (F.unix_micros(ts) - F.unix_micros(F.lag(ts).over(w))) / F.lit(6e7)
+    return (r.withColumn("gap", gap).groupBy("bioreactor_id", "reading_date")
+            .agg(F.count("*").alias("reading_count"),
+                 F.count_distinct(F.date_trunc("hour", ts)).alias("active_hours"),
+                 F.min(ts).alias("first_reading"), F.max(ts).alias("last_reading"),
+                 F.max("gap").alias("max_gap_minutes")))
+
+
 # Specification per excursion parameter: (parameter, low, high).
 EXCURSION_SPECS = (("temperature", 36.9, 37.1), ("ph", 6.95, 7.05), ("dissolved_oxygen", 40.0, 50.0))
 
@@ -321,3 +340,16 @@ SELECT bioreactor_id, parameter, min(sensor_timestamp) AS start_time, max(sensor
        arg_max(value, (dist, -epoch_us(sensor_timestamp), -reading_id)) AS peak_value
 FROM m WHERE out_spec GROUP BY bioreactor_id, parameter, grp
 """
+
+READING_COVERAGE_SQL = """
+WITH r AS (SELECT reading_id, bioreactor_id, sensor_timestamp FROM sensor_readings
+           QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at DESC) = 1),
+d AS (SELECT *, CAST(timezone('UTC', sensor_timestamp) AS DATE) AS reading_date FROM r),
+g AS (SELECT *, (epoch_us(sensor_timestamp) - epoch_us(lag(sensor_timestamp) OVER (
+                  PARTITION BY bioreactor_id, reading_date ORDER BY sensor_timestamp, reading_id))) / 6e7 AS gap
+      FROM d)
+SELECT bioreactor_id, reading_date, CAST(count(*) AS BIGINT) AS reading_count,
+       CAST(count(DISTINCT date_trunc('hour', sensor_timestamp)) AS BIGINT) AS active_hours,
+       min(sensor_timestamp) AS first_reading, max(sensor_timestamp) AS last_reading, max(gap) AS max_gap_minutes
+FROM g GROUP BY 1, 2
+"""

@@ -57,6 +57,19 @@ def qc_results(qc_tests: DataFrame) -> DataFrame:
                          batch_pass.alias("batch_pass"))
 
 
+def qc_pass_rates(qc_tests: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per product type and QC test: batches tested, batches passing on their latest result, and the pass rate.
+
+    Only tests of batches with a batch record count; a retest replaces the
+    earlier result of the same test.
+    """
+    cur = current_batches(batches).select("batch_id", "product_type")
+    latest = qc_results(qc_tests).join(cur, "batch_id")
+    per = latest.groupBy("product_type", "test_name").agg(
+        F.count("*").alias("batches_tested"), F.count_if(F.col("pass_fail") == "Pass").alias("batches_passed"))
+    return per.withColumn("pass_rate", F.round(F.lit(100.0) * F.col("batches_passed") / F.col("batches_tested"), 1))
+
+
 def material_trace(material_usage: DataFrame, batches: DataFrame) -> DataFrame:
     """Each use of a material lot by a known batch, expiry at use, and batches per lot."""
     known = batches.select("batch_id").distinct()
@@ -257,3 +270,11 @@ SELECT cb.batch_id, product_name, status, bioreactor_id, start_date, end_date, y
        coalesce(q.qc_tests, []) AS qc_tests, coalesce(m.materials, []) AS materials
 FROM cb LEFT JOIN q USING (batch_id) LEFT JOIN m USING (batch_id)
 """
+
+QC_PASS_RATES_SQL = _CURRENT_CTE + """,
+l AS (""" + QC_RESULTS_SQL + """)
+SELECT cb.product_type, l.test_name, CAST(count(*) AS BIGINT) AS batches_tested,
+       CAST(count(*) FILTER (WHERE l.pass_fail = 'Pass') AS BIGINT) AS batches_passed,
+       round(100.0 * count(*) FILTER (WHERE l.pass_fail = 'Pass') / count(*), 1) AS pass_rate
+FROM l JOIN cb USING (batch_id) GROUP BY 1, 2
+"""

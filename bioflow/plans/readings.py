@@ -73,3 +73,7 @@ def data_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def reactor_profile(spark: SparkSession, folder: str) -> DataFrame:
     return U.reactor_profile(R.valid_readings(tables(spark, folder).sensor_readings))
+
+
+def reading_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return R.reading_coverage(tables(spark, folder).sensor_readings)

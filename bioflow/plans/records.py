@@ -16,6 +16,11 @@ def qc_results(spark: SparkSession, folder: str) -> DataFrame:
     return C.qc_results(tables(spark, folder).qc_tests)
 
 
+def qc_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return C.qc_pass_rates(t.qc_tests, t.batches)
+
+
 def material_trace(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return C.material_trace(t.material_usage, t.batches)
