@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import time
 import uuid
 
@@ -18,13 +19,18 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Written tables, model versions and stream checkpoints live below it, so
-    they survive the loss of any executor.  The session must name the folder;
-    it is registered as the checkpoint folder for ``DataFrame.checkpoint``.
+    they survive the loss of any executor.  A cluster session must name the
+    folder; only a single-machine (``local``) session without one gets a fresh
+    scratch folder of its own.  The folder is also registered for
+    ``DataFrame.checkpoint``.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     sc = spark.sparkContext
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
