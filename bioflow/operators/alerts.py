@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bioflow.functions.frames import as_of_literal
@@ -64,38 +64,61 @@ def risk_ranking(alerts: DataFrame) -> DataFrame:
 def risk_history(alerts: DataFrame) -> DataFrame:
     """Per alert, the reactor's trailing 7-day mean and max risk and 90-day count of high alerts.
 
-    Alerts are keyed by reactor and UTC day, and each day bucket receives
-    copies of the earlier alerts it needs (7 days of all alerts, 90 days of
-    high ones), so a reactor with a large share of alerts spreads over its
-    days instead of landing in one task.
+    A trailing span [t - k days, t] splits into three parts: alerts earlier on
+    the same UTC day up to t, the whole days in between, and the tail of the
+    day k days back from t - k days on.  The first is a running aggregate
+    inside a (reactor, day) bucket, the second a window over one row per
+    reactor and day, and the third a running aggregate from a probe row placed
+    in the bucket k days back.  So every bucket holds one reactor-day (plus
+    its probes) whatever the reactor's share of alerts, and the rows grow
+    three-fold, not with the span.
     """
-    a = (distinct_alerts(alerts).select("alert_id", "bioreactor_id", "alert_time", "risk_score")
-         .withColumn("day", F.to_date("alert_time")))
-    high = F.col("risk_score") >= HIGH_RISK
-
-    def copies(rows: DataFrame, span_days: int, kind: str) -> DataFrame:
-        return (rows.select("bioreactor_id", "alert_time", "risk_score", F.lit(kind).alias("kind"),
-                            F.lit(None).cast("string").alias("alert_id"),
-                            F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), span_days))).alias("target_day")))
-
-    # Every alert is context for the 7-day statistics of the next 7 days; high alerts
-    # for the 90-day count of the next 90 days.  Targets sit in their own day bucket.
-    context = copies(a, 7, "recent").unionByName(copies(a.where(high), 90, "high"))
-    targets = a.select("bioreactor_id", "alert_time", "risk_score", F.lit("target").alias("kind"), "alert_id",
-                       F.col("day").alias("target_day"))
-    both = context.unionByName(targets)
-    w = Window.partitionBy("bioreactor_id", "target_day").orderBy(F.unix_micros("alert_time"))
-    w7 = w.rangeBetween(-7 * DAY_MICROS, 0)
-    w90 = w.rangeBetween(-90 * DAY_MICROS, 0)
-    recent = F.when(F.col("kind") == "recent", F.col("risk_score"))
-    scored = both.select(
-        "alert_id", "bioreactor_id", "alert_time", "risk_score", "kind",
-        F.avg(recent).over(w7).alias("mean_7d"),
-        F.max(recent).over(w7).alias("max_7d"),
-        F.count_if(F.col("kind") == "high").over(w90).alias("high_count_90d"))
-    return scored.where(F.col("kind") == "target").select(
-        "alert_id", "bioreactor_id", "alert_time", "risk_score", "mean_7d", "max_7d",
-        F.col("high_count_90d").cast("bigint"))
+    a = distinct_alerts(alerts).select("alert_id", "bioreactor_id", "alert_time", "risk_score")
+    us = F.unix_micros("alert_time")
+    day = F.floor(us / F.lit(DAY_MICROS))
+    high = (F.col("risk_score") >= HIGH_RISK).cast("int")
+    targets = a.select("alert_id", "bioreactor_id", day.alias("day"), us.alias("t"), "risk_score",
+                       F.coalesce(high, F.lit(0)).alias("high"), F.lit(0).alias("back"))
+
+    def probes(k: int) -> DataFrame:
+        return a.select("alert_id", "bioreactor_id", (day - k).alias("day"), (us - k * DAY_MICROS).alias("t"),
+                        F.lit(None).cast("double").alias("risk_score"), F.lit(0).alias("high"),
+                        F.lit(k).alias("back"))
+
+    rows = targets.unionByName(probes(7)).unionByName(probes(90))
+    bucket = Window.partitionBy("bioreactor_id", "day").orderBy("t")
+    upto = bucket.rangeBetween(Window.unboundedPreceding, 0)
+    onward = bucket.rangeBetween(0, Window.unboundedFollowing)
+    s = F.col("risk_score")
+    parts = rows.select(
+        "alert_id", "bioreactor_id", "day", "back",
+        F.when(F.col("back") == 0, F.sum(s).over(upto)).otherwise(F.sum(s).over(onward)).alias("p_sum"),
+        F.when(F.col("back") == 0, F.count(s).over(upto)).otherwise(F.count(s).over(onward)).alias("p_cnt"),
+        F.when(F.col("back") == 0, F.max(s).over(upto)).otherwise(F.max(s).over(onward)).alias("p_max"),
+        F.when(F.col("back") == 0, F.sum("high").over(upto)).otherwise(F.sum("high").over(onward)).alias("p_high"))
+    daily = targets.groupBy("bioreactor_id", "day").agg(
+        F.sum(s).alias("d_sum"), F.count(s).alias("d_cnt"), F.max(s).alias("d_max"), F.sum("high").alias("d_high"))
+    by_day = Window.partitionBy("bioreactor_id").orderBy("day")
+    week, quarter = by_day.rangeBetween(-6, -1), by_day.rangeBetween(-89, -1)
+    between = daily.select(
+        "bioreactor_id", "day", F.sum("d_sum").over(week).alias("m_sum"), F.sum("d_cnt").over(week).alias("m_cnt"),
+        F.max("d_max").over(week).alias("m_max"), F.sum("d_high").over(quarter).alias("m_high"))
+    end = parts.where("back = 0").drop("back")
+    tail7 = parts.where("back = 7").select("alert_id", F.col("p_sum").alias("t_sum"), F.col("p_cnt").alias("t_cnt"),
+                                           F.col("p_max").alias("t_max"))
+    tail90 = parts.where("back = 90").select("alert_id", F.col("p_high").alias("t_high"))
+    out = (end.join(between, ["bioreactor_id", "day"], "left").join(tail7, "alert_id", "left")
+           .join(tail90, "alert_id", "left").join(a, ["alert_id", "bioreactor_id"]))
+
+    def z(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0))
+
+    total, count = z("p_sum") + z("m_sum") + z("t_sum"), z("p_cnt") + z("m_cnt") + z("t_cnt")
+    return out.select(
+        "alert_id", "bioreactor_id", "alert_time", "risk_score",
+        F.when(count > 0, total / count).alias("mean_7d"),
+        F.greatest("p_max", "m_max", "t_max").alias("max_7d"),
+        (z("p_high") + z("m_high") + z("t_high")).cast("bigint").alias("high_count_90d"))
 
 
 _ALERTS_CTE = "WITH a AS (SELECT DISTINCT ON (alert_id) * FROM alerts)\n"

@@ -161,3 +161,35 @@ def test_auc_matches_pairwise_count(spark):
     tp, fp = int((pred & (y == 1)).sum()), int((pred & (y == 0)).sum())
     assert math.isclose(got.precision, tp / (tp + fp))
     assert got.n_rows == 300 and got.positives == int(y.sum())
+
+
+def test_risk_history_against_brute_force(spark):
+    from datetime import timedelta
+
+    from bioflow.operators.alerts import risk_history
+    from bioflow.sources.schemas import ALERTS
+    t0 = _ts("2025-01-10 06:00:00")
+    # Made-up alerts on two reactors: exact 7- and 90-day edges, equal times, NULL scores, a repeated row.
+    offsets = [(0, 0.8), (7 * 24 * 60, 0.2), (7 * 24 * 60, None), (7 * 24 * 60 + 1, 0.75), (90 * 24 * 60, 0.1),
+               (90 * 24 * 60 + 1, 0.9), (91 * 24 * 60, 0.71), (3, None), (18 * 60, 0.69), (23 * 60 + 59, 0.7)]
+    recs = []
+    for reactor in ("BR-A", "BR-B"):
+        for i, (minutes, score) in enumerate(offsets):
+            recs.append({"alert_id": f"{reactor}-{i}", "bioreactor_id": reactor,
+                         "alert_time": t0 + timedelta(minutes=minutes), "risk_score": score,
+                         "confidence": 0.9, "alert_type": "made-up", "model_version": "test"})
+    recs.append(dict(recs[3]))
+    got = {r.alert_id: r for r in risk_history(spark.createDataFrame(_rows(ALERTS, recs), ALERTS)).collect()}
+    distinct = {r["alert_id"]: r for r in recs}
+    assert len(got) == len(distinct)
+    for aid, r in distinct.items():
+        same = [x for x in distinct.values() if x["bioreactor_id"] == r["bioreactor_id"]]
+        week = [x["risk_score"] for x in same if r["alert_time"] - timedelta(days=7) <= x["alert_time"] <= r["alert_time"]
+                and x["risk_score"] is not None]
+        high = [x for x in same if r["alert_time"] - timedelta(days=90) <= x["alert_time"] <= r["alert_time"]
+                and x["risk_score"] is not None and x["risk_score"] >= 0.7]
+        g = got[aid]
+        assert (g.mean_7d is None) == (not week)
+        if week:
+            assert math.isclose(g.mean_7d, sum(week) / len(week)) and g.max_7d == max(week)
+        assert g.high_count_90d == len(high), aid
