@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -13,6 +15,8 @@ from bioflow.session import new_version_id
 from bioflow.sources.store import TableStore
 
 MODEL_NAME = "yield_model"
+# Training rows per partition of the boosting input.
+ROWS_PER_PARTITION = 200_000
 LABEL = "yield_percent"
 # Boosting parameters: squared error, 200 rounds, depth 6, rate 0.1, 80% row and feature sampling.
 GBT_PARAMS = {"maxIter": 200, "maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8,
@@ -58,8 +62,10 @@ def fit_yield_model(spark: SparkSession, store: TableStore, features: DataFrame,
     """
     p = {**GBT_PARAMS, **(params or {})}
     rows = as_doubles(labelled(features)).withColumn("split", split_column(seed, test_fraction, "batch_id"))
-    # One row per batch, reused by every boosting round; cut its lineage once.
-    rows = rows.checkpoint(eager=True)
+    # One row per batch, reused by every boosting round: cut its lineage once, in as few
+    # partitions as its size allows, so each round's jobs are not dominated by task overhead.
+    parts = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    rows = rows.repartition(parts).checkpoint(eager=True)
     model = yield_pipeline(p).fit(rows.where(F.col("split") == "train"))
     scored = model.transform(rows)
     metrics = {}
