@@ -112,10 +112,9 @@ def sensor_history(readings: DataFrame, as_of, hours: int = 24, bioreactor_id: s
 
 def late_arrivals(readings: DataFrame, delay_minutes: float = 60.0) -> DataFrame:
     """Per reactor and day, readings whose first landing came later than ``delay``."""
-    first = (readings.groupBy("reading_id")
-             .agg(F.min("ingested_at").alias("ingested_at"),
-                  F.first("sensor_timestamp").alias("sensor_timestamp"),
-                  F.first("bioreactor_id").alias("bioreactor_id")))
+    landing = F.struct("ingested_at", "sensor_timestamp", "bioreactor_id")
+    first = (readings.groupBy("reading_id").agg(F.min_by(landing, F.col("ingested_at")).alias("first"))
+             .select("reading_id", "first.*"))
     delay = (F.unix_micros("ingested_at") - F.unix_micros("sensor_timestamp")) / F.lit(6e7)
     per_day = (first.withColumn("delay_min", delay)
                .groupBy("bioreactor_id", F.to_date("sensor_timestamp").alias("reading_date"))
@@ -305,8 +304,8 @@ WHERE sensor_timestamp >= TIMESTAMPTZ '2025-05-06 00:00:00+00' - INTERVAL 24 HOU
 
 LATE_ARRIVALS_SQL = """
 WITH f AS (
-  SELECT reading_id, min(ingested_at) AS ingested_at, any_value(sensor_timestamp) AS sensor_timestamp,
-         any_value(bioreactor_id) AS bioreactor_id
+  SELECT reading_id, min(ingested_at) AS ingested_at, arg_min(sensor_timestamp, ingested_at) AS sensor_timestamp,
+         arg_min(bioreactor_id, ingested_at) AS bioreactor_id
   FROM sensor_readings GROUP BY reading_id),
 d AS (SELECT *, (epoch_us(ingested_at) - epoch_us(sensor_timestamp)) / 6e7 AS delay_min FROM f)
 SELECT bioreactor_id, CAST(timezone('UTC', sensor_timestamp) AS DATE) AS reading_date,
