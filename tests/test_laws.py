@@ -193,3 +193,33 @@ def test_risk_history_against_brute_force(spark):
         if week:
             assert math.isclose(g.mean_7d, sum(week) / len(week)) and g.max_7d == max(week)
         assert g.high_count_90d == len(high), aid
+
+
+@pytest.mark.parametrize("bucket", ["hour", "day"])
+def test_excursions_across_bucket_edges_against_brute_force(spark, bucket):
+    from datetime import timedelta
+
+    from bioflow.operators.readings import excursions
+    from bioflow.sources.schemas import SENSOR_READINGS
+    t0 = _ts("2025-02-01 22:10:00")
+    # Made-up temperatures every 20 minutes for a day and a half: runs that cross hour and day edges,
+    # a whole out-of-spec stretch spanning several buckets, and a lone in-spec reading splitting two runs.
+    temps = ([37.0] * 2 + [38.0, 38.5, 37.9] + [37.0] + [36.0] * 14 + [37.05] + [39.0, 36.5] + [37.0] * 3
+             + [36.8] * 30 + [37.1, 37.2, 37.0])
+    recs = [{"reading_id": i, "sensor_timestamp": t0 + timedelta(minutes=20 * i), "bioreactor_id": "BR-T",
+             "temperature": v, "ph": 7.0, "dissolved_oxygen": 45.0, "ingested_at": t0 + timedelta(minutes=20 * i + 1)}
+            for i, v in enumerate(temps)]
+    got = excursions(spark.createDataFrame(_rows(SENSOR_READINGS, recs), SENSOR_READINGS), bucket)
+    got = sorted((r.start_time.replace(tzinfo=timezone.utc), r.end_time.replace(tzinfo=timezone.utc),
+                  r.reading_count, r.peak_value) for r in got.where("parameter = 'temperature'").collect())
+    want, run = [], []
+    for r in recs + [None]:
+        if r is not None and not 36.9 <= r["temperature"] <= 37.1:
+            run.append(r)
+            continue
+        if run:
+            peak = max(run, key=lambda x: (max(36.9 - x["temperature"], x["temperature"] - 37.1),
+                                           -x["sensor_timestamp"].timestamp()))
+            want.append((run[0]["sensor_timestamp"], run[-1]["sensor_timestamp"], len(run), peak["temperature"]))
+            run = []
+    assert got == sorted(want)
