@@ -223,3 +223,26 @@ def test_excursions_across_bucket_edges_against_brute_force(spark, bucket):
             want.append((run[0]["sensor_timestamp"], run[-1]["sensor_timestamp"], len(run), peak["temperature"]))
             run = []
     assert got == sorted(want)
+
+
+def test_growth_phase_and_factor_follow_the_cut_points(spark):
+    from bioflow.functions.rules import growth_factor, growth_phase
+    ages = [None, -1.0, 0.0, 23.999, 24.0, 60.0, 95.999, 96.0, 143.5, 144.0, 168.0, 500.0]
+
+    def expect(h):
+        if h is None:
+            return None, None
+        if h < 24:
+            return "lag", 0.1
+        if h < 96:
+            return "exponential", (h - 24) / 72
+        if h < 144:
+            return "stationary", 1.0
+        return "death", 1 - 0.3 * (h - 144) / 24
+
+    df = spark.createDataFrame([(a,) for a in ages], "h double")
+    got = df.select(growth_phase(F.col("h")), growth_factor(F.col("h"))).collect()
+    for h, (phase, factor) in zip(ages, got):
+        want_phase, want_factor = expect(h)
+        assert phase == want_phase
+        assert (factor is None and want_factor is None) or math.isclose(factor, want_factor, abs_tol=1e-12)
