@@ -15,11 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bioflow.llm.words import WordBlock, blocks, mix, windows
 
-#: Rows whose cost and verdicts set the order of the rules.
-SAMPLE_ROWS = 1_000
+#: Rows whose cost and verdicts set the order of the rules, and how much of each is looked at for that.
+SAMPLE_ROWS, SAMPLE_CHARS = 500, 20_000
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 
@@ -81,26 +82,16 @@ RULES = (
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` by rejections per second on up to ``sample_rows`` rows of ``docs``; only sums reach the driver."""
-    rules = list(rules)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seconds, rejected = [0.0] * len(rules), [0] * len(rules)
-        for batch in batches:
-            texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch.column(0).to_pylist()]
-            for i, rule in enumerate(rules):
-                began = time.perf_counter()
-                rejected[i] += sum(rule.rejects(t, len(t.split())) for t in texts)
-                seconds[i] += time.perf_counter() - began
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(rules)), pa.int32()), pa.array(seconds), pa.array(rejected, pa.int64())],
-            ["rule", "seconds", "rejected"])
-
-    sample = docs.select("text").limit(sample_rows)
-    measured = sample.mapInArrow(measure, "rule int, seconds double, rejected long").groupBy("rule").agg(
-        {"seconds": "sum", "rejected": "sum"}).toDF("rule", "seconds", "rejected").collect()
-    gain = {r["rule"]: r["rejected"] / max(r["seconds"], 1e-9) for r in measured}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain.get(i, 0.0))]
+    """``rules`` by rejections per second on the first ``sample_rows`` rows of ``docs``, which a few tasks read."""
+    sample = docs.select(F.substring("text", 1, SAMPLE_CHARS)).head(sample_rows)
+    texts = [(row[0] or "").encode("utf-8", "surrogatepass") for row in sample]
+    counts = [len(text.split()) for text in texts]
+    gain = {}
+    for rule in rules:
+        began = time.perf_counter()
+        rejected = sum(map(rule.rejects, texts, counts))
+        gain[rule.name] = rejected / (time.perf_counter() - began + 1e-9)
+    return sorted(rules, key=lambda rule: -gain[rule.name])
 
 
 def judge(texts: Sequence[str | None], rules: Sequence[Rule]) -> dict[str, np.ndarray]:
