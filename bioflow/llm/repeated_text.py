@@ -28,6 +28,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bioflow.llm.groups import whole_groups
 from bioflow.llm.words import blocks, mix
@@ -55,6 +56,26 @@ def _expand(packed: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, -1).T).view(kind).ravel()
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with compressed texts, which halves what a join moves."""
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            texts = [None if t is None else pack(t.encode("utf-8", "surrogatepass"))
+                     for t in batch.column(at).to_pylist()]
+            yield batch.set_column(at, "text", pa.array(texts, pa.binary()))
+
+    fields = [T.StructField("text", T.BinaryType()) if f.name == "text" else f for f in docs.schema]
+    return docs.mapInArrow(run, T.StructType(fields))
+
+
+def _unpacked(texts: pa.Array) -> list[str | None]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [None if t is None else unpack(t).decode("utf-8", "surrogatepass") for t in texts.to_pylist()]
+
+
 def _slide(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The least or greatest of every ``width`` neighbours."""
     have = 1
@@ -63,27 +84,40 @@ def _slide(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return best(values[:len(values) - width + have], values[width - have:]) if have < width else values
 
 
-def anchors(raw: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of texts: the joined bytes, text starts, and each anchor's place and code.
+class Anchors:
+    """Anchors of texts: the joined bytes, text starts, and each anchor's text, place and code.
 
     A code is the anchor's bucket, then 32 bits of its hash.
     """
-    data = b"\0".join(raw) + bytes(LENGTH + 16)
-    starts = np.cumsum([0, *(len(t) + 1 for t in raw)])
-    at = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
-    n = len(data) - 16
-    h = at[:n] * _A ^ (at[8:8 + n] + _B) * _B
-    h = (h ^ h >> _S32) * _B
-    order = (h >> _S32).astype(np.uint32)
-    width = LENGTH - GRAM + 1
-    edge = np.zeros(width - 1, dtype=np.uint32)
-    least = _slide(np.minimum, order, width)
-    place = np.flatnonzero(order == _slide(np.maximum, np.concatenate((edge, least, edge)), width))
-    text = np.searchsorted(starts, place, "right") - 1
-    place = place[(text < len(raw)) & (place + GRAM < starts[np.minimum(text + 1, len(raw))])]
-    h = mix(h[place])
-    code = (h >> _S32) % np.uint64(buckets) << _S32 | h & np.uint64(0xFFFFFFFF)
-    return np.frombuffer(data, dtype=np.uint8), starts, place, code.astype(np.int64)
+
+    def __init__(self, raw: list[bytes], buckets: int):
+        data = b"\0".join(raw) + bytes(LENGTH + 16)
+        self.data = np.frombuffer(data, dtype=np.uint8)
+        self.starts = np.cumsum([0, *(len(t) + 1 for t in raw)])
+        at = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
+        n = len(data) - 16
+        h = at[:n] * _A ^ (at[8:8 + n] + _B) * _B
+        h = (h ^ h >> _S32) * _B
+        self._order = (h >> _S32).astype(np.uint32)
+        edge = np.zeros(_BEFORE, dtype=np.uint32)
+        self._least = _slide(np.minimum, self._order, _BEFORE + 1)  # of the run that starts at each byte
+        place = np.flatnonzero(self._order == _slide(
+            np.maximum, np.concatenate((edge, self._least, edge)), _BEFORE + 1))
+        text = np.searchsorted(self.starts, place, "right") - 1
+        inside = (text < len(raw)) & (place + GRAM < self.starts[np.minimum(text + 1, len(raw))])
+        self.place, self.text = place[inside], text[inside]
+        h = mix(h[self.place])
+        self.code = ((h >> _S32) % np.uint64(buckets) << _S32 | h & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+    def reach(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many bytes before and after its place an anchor's own runs cover; 0 and 0 if it has none."""
+        place, text = self.place[chosen], self.text[chosen]
+        first = place[:, None] + np.arange(-_BEFORE, 1)
+        own = self._least[np.clip(first, 0, len(self._least) - 1)] == self._order[place][:, None]
+        own &= (first >= self.starts[text][:, None]) & (first + LENGTH < self.starts[text + 1][:, None])
+        count = own.sum(axis=1)
+        before = np.where(count, _BEFORE - own.argmax(axis=1), 0)
+        return before, np.where(count, count - 1 + LENGTH - before, 0)
 
 
 def _split(key: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -99,9 +133,9 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
         for number, batch in enumerate(batches):
             ids, codes, docs = batch.column(0).to_numpy(), [], []
             for first, raw in blocks(batch.column(1).to_pylist()):
-                _, starts, place, code = anchors(raw, buckets)
-                codes.append(code)
-                docs.append(ids[first + np.searchsorted(starts, place, "right") - 1])
+                found = Anchors(raw, buckets)
+                codes.append(found.code)
+                docs.append(ids[first + found.text])
             code, doc = np.concatenate(codes), np.concatenate(docs)
             order = np.lexsort((doc, code))
             code, doc = code[order], doc[order]
@@ -141,33 +175,32 @@ def _surroundings(marked: DataFrame, buckets: int) -> DataFrame:
     """The text around shared anchors, for ``marked`` (doc_id, text, anchors), in one row per batch and bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, shared = batch.column(0).to_numpy(), batch.column(2)
-            for first, raw in blocks(batch.column(1).to_pylist(), 8 << 20):
-                data, starts, place, code = anchors(raw, buckets)
-                text = np.searchsorted(starts, place, "right") - 1
+            ids, texts, shared = batch.column(0).to_numpy(), _unpacked(batch.column(1)), batch.column(2)
+            for first, raw in blocks(texts, 8 << 20):
+                found = Anchors(raw, buckets)
                 own = shared.slice(first, len(raw))
                 # An anchor is looked up among those of its own text.
                 of = np.repeat(np.arange(len(raw), dtype=np.uint64), own.value_lengths().to_numpy())
                 known = mix(own.flatten().to_numpy().astype(np.uint64)) + mix(of)
-                hit = np.isin(mix(code.astype(np.uint64)) + mix(text.astype(np.uint64)), known)
-                place, code, text = place[hit], code[hit], text[hit]
-                before = np.minimum(place - starts[text], _BEFORE)
-                after = np.minimum(starts[text + 1] - 1 - place, LENGTH)
+                hit = np.flatnonzero(np.isin(mix(found.code.astype(np.uint64)) + mix(found.text.astype(np.uint64)), known))
+                before, after = found.reach(hit)
+                hit, before, after = hit[after > 0], before[after > 0], after[after > 0]
+                place, code, text, starts = found.place[hit], found.code[hit], found.text[hit], found.starts
                 around = np.zeros((len(place), _ROW), dtype=np.uint8)
                 column = np.arange(-_BEFORE, LENGTH)
                 inside = (column >= -before[:, None]) & (column < after[:, None])
-                around[:, :_AROUND] = data[np.maximum(place[:, None] + column, 0)] * inside
+                around[:, :_AROUND] = found.data[np.maximum(place[:, None] + column, 0)] * inside
                 around[:, _AROUND], around[:, _AROUND + 1] = before, after
                 h = np.zeros(len(place), dtype=np.uint64)
                 for words in around.view("<u8").T:
                     h = mix(h * _A + words)
-                order = np.lexsort((h, code >> 32))
+                order = np.lexsort((h, code))  # like next to like compresses best
                 rows = []
                 for bucket, a, b in _split((code >> 32)[order]):
                     part = order[a:b]
-                    _, kept, which = np.unique(h[part], return_index=True, return_inverse=True)
-                    rows.append((bucket, zstandard.ZstdCompressor(level=1).compress(around[part[kept]].tobytes()),
-                                 _squeeze(which.astype(np.uint32)), _squeeze(ids[first + text[part]]),
+                    new = np.concatenate(([True], h[part[1:]] != h[part[:-1]]))
+                    rows.append((bucket, zstandard.ZstdCompressor(level=3).compress(around[part[new]].tobytes()),
+                                 _squeeze((np.cumsum(new) - 1).astype(np.uint32)), _squeeze(ids[first + text[part]]),
                                  _squeeze(place[part] - starts[text[part]])))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
@@ -177,17 +210,17 @@ def _surroundings(marked: DataFrame, buckets: int) -> DataFrame:
         run, "bucket long, around binary, which binary, docs binary, places binary")
 
 
-def _merged(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Documents, starts and ends of the stretches that runs starting at ``start`` cover."""
+def _merged(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and cuts of the stretches that runs starting at ``start`` cover; a cut is start * 2**32 + length."""
     order = np.lexsort((start, doc))
     doc, start = doc[order], start[order]
     new = np.concatenate(([True], (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + LENGTH)))[:len(doc)]
     last = np.concatenate((new[1:], [True]))[:len(doc)]
-    return doc[new], start[new], start[last] + LENGTH
+    return doc[new], start[new] << 32 | start[last] + LENGTH - start[new]
 
 
 def repeats(around: np.ndarray, which: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Stretches (document, start, end) whose runs also start in a smaller document.
+    """Stretches (document, cut) whose runs also start in a smaller document.
 
     ``around`` has the surroundings, ``which`` the row of each occurrence in it,
     ``doc`` and ``place`` where the anchor occurs.
@@ -216,7 +249,7 @@ def repeats(around: np.ndarray, which: np.ndarray, doc: np.ndarray, place: np.nd
 
 
 def _covered(docs: DataFrame) -> DataFrame:
-    """The stretches to remove: doc_id and an array of (start, stop) per document that has any."""
+    """The stretches to remove: doc_id and an array of cuts per document that has any."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(
         F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -235,27 +268,27 @@ def _covered(docs: DataFrame) -> DataFrame:
                     seen += len(around[-1])
                 doc, place = (np.concatenate([_expand(x, "<i8") for x in c[a:b]]) for c in columns[2:])
                 found = repeats(np.concatenate(around), np.concatenate(which), doc, place)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["doc_id", "start", "stop"])
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["doc_id", "cut"])
 
-    return _surroundings(texts.join(shared, "doc_id"), buckets).repartition("bucket").sortWithinPartitions(
-        "bucket").mapInArrow(run, "doc_id long, start long, stop long").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "stop")).alias("cuts"))
+    return _surroundings(_packed(texts).join(shared, "doc_id"), buckets).repartition("bucket").sortWithinPartitions(
+        "bucket").mapInArrow(run, "doc_id long, cut long").groupBy("doc_id").agg(F.collect_list("cut").alias("cuts"))
 
 
-def kept_parts(raw: bytes, cuts: list[dict] | None) -> tuple[bytes, int]:
+def kept_parts(raw: bytes, cuts: list[int] | None) -> tuple[bytes, int]:
     """What is left of a text, and how many separate stretches were removed."""
-    left, at, spans, end = [], 0, 0, -1
-    for start, stop in sorted((c["start"], c["stop"]) for c in cuts or ()):
-        if start > end:
-            spans += 1
+    left, at, spans = [], -1, 0
+    for cut in sorted(cuts or ()):
+        start, length = cut >> 32, cut & 0xFFFFFFFF
         if start > at:
-            left.append(raw[at:start])
-        at = end = max(at, stop)
-    return b"".join([*left, raw[at:]]), spans
+            spans += 1
+            left.append(raw[max(at, 0):start])
+        at = max(at, start + length)
+    return b"".join([*left, raw[max(at, 0):]]), spans
 
 
 def _with_cuts(docs: DataFrame) -> DataFrame:
     cuts = _covered(docs).withColumnRenamed("doc_id", "cut_id")
+    docs = _packed(docs)
     return docs.join(cuts, docs["doc_id"].cast("long") == cuts["cut_id"], "left")
 
 
@@ -272,7 +305,7 @@ def removal_report(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, cuts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for text, cuts in zip(_unpacked(batch.column(1)), batch.column(2).to_pylist()):
                 raw = (text or "").encode("utf-8", "surrogatepass")
                 left, spans = kept_parts(raw, cuts)
                 rows.append((len(raw), len(raw) - len(left), spans, hashlib.sha256(left).hexdigest()))
@@ -291,17 +324,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Where a cut splits a character, the rest of it goes too.  Documents of
     which nothing but white space stays are left out, unless they began so.
     """
-    at = docs.columns.index("text")
+    names, at = docs.columns, docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [kept_parts(t.encode("utf-8", "surrogatepass"), cuts)[0].decode("utf-8", "ignore") if cuts else t
-                     for t, cuts in zip(batch.column(at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist())]
+                     for t, cuts in zip(_unpacked(batch.column(at)), batch.column(batch.num_columns - 1).to_pylist())]
             columns = batch.columns[:-1]
             columns[at] = pa.array(texts, pa.string())
             keep = [cuts is None or bool(t.strip()) for t, cuts in
                     zip(texts, batch.column(batch.num_columns - 1).to_pylist())]
-            yield pa.RecordBatch.from_arrays(columns, docs.columns).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(keep, pa.bool_()))
 
     return _with_cuts(docs).drop("cut_id").mapInArrow(run, docs.schema)
 
