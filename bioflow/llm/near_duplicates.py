@@ -100,7 +100,7 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     of, column = of[order], column[order]
     total = np.zeros((len(sets), len(sets)), dtype=np.float64)
-    width = max(1, 4_000_000 // len(sets))
+    width = min(max(1, 4_000_000 // len(sets)), int(common.sum()) or 1)
     for low in range(0, int(common.sum()), width):
         a, b = np.searchsorted(column, [low, low + width])
         has = np.zeros((len(sets), width), dtype=np.float32)
