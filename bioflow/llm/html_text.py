@@ -2,8 +2,8 @@
 
 Mark-up is stripped so that every block of a page is one line.  The sums of
 text lengths over sliding windows of lines surge where the article begins and
-dive where it ends; the text between is kept.  Text in links, menus, forms and
-other furniture has no length.  Where a page marks its article, only lines of
+dive where it ends; the text between is kept.  Links have no length, nor has a line
+that is mostly links, and menus, forms and other furniture are skipped.  Where a page marks its article, only lines of
 that element count, and there any text at all makes a surge.
 """
 
@@ -52,7 +52,7 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
         nonlocal linked
         text = " ".join(unescape("".join(words)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), article > 0))
+            lines.append((text, len(text) - linked if 2 * linked < len(text) else 0, article > 0))
         words.clear()
         linked = 0
 
