@@ -8,9 +8,6 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables below this many rows are broadcast to the large side of a join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def as_of_literal(as_of) -> Column:
     """A timestamp literal for ``as_of``; ``None`` means the current time."""
@@ -37,15 +34,6 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return out if rank_col else out.drop(name)
 
 
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a dimension side only after counting it; otherwise leave the join to Spark.
-
-    Beyond the limit Spark keeps a shuffle join, and adaptive execution splits
-    skewed partitions.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def side_by_side(*rows: DataFrame) -> DataFrame:
     """Put several one-row aggregates next to each other as one row.
 
@@ -58,8 +46,3 @@ def side_by_side(*rows: DataFrame) -> DataFrame:
         stacked = stacked.unionByName(r, allowMissingColumns=True)
     cols = [c for r in rows for c in r.columns]
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
-
-
-def window_start_end(ts: str, duration: str) -> tuple[Column, Column]:
-    w = F.window(F.col(ts), duration)
-    return w.start, w.end

@@ -27,12 +27,12 @@ def list_alerts(alerts: DataFrame, bioreactor_id=None, band=None, limit: int = 2
     """Newest alerts after filtering by reactor and band; ties broken by alert id."""
     if not isinstance(limit, int) or not 1 <= limit <= 100:
         raise ValueError("limit must be an integer from 1 to 100")
-    df = distinct_alerts(alerts).withColumn("band", risk_band(F.col("risk_score")))
+    df = alerts.withColumn("band", risk_band(F.col("risk_score")))
     if not no_filter(bioreactor_id):
         df = df.where(F.col("bioreactor_id") == bioreactor_id)
     if not no_filter(band):
         df = df.where(F.col("band") == band)
-    return (df.select("alert_id", "bioreactor_id", "alert_time", "risk_score", "band", "confidence", "alert_type",
+    return (distinct_alerts(df).select("alert_id", "bioreactor_id", "alert_time", "risk_score", "band", "confidence", "alert_type",
                       "model_version")
             .orderBy(F.col("alert_time").desc(), F.col("alert_id").asc()).limit(limit))
 
@@ -40,8 +40,8 @@ def list_alerts(alerts: DataFrame, bioreactor_id=None, band=None, limit: int = 2
 def alert_summary(alerts: DataFrame, as_of=None, days: int = 30) -> DataFrame:
     """One row: alert counts by band and the mean score over ``[as_of - days, as_of)``."""
     end = as_of_literal(as_of)
-    df = distinct_alerts(alerts).where(
-        (F.col("alert_time") >= end - F.make_dt_interval(F.lit(days))) & (F.col("alert_time") < end))
+    df = distinct_alerts(alerts.where(
+        (F.col("alert_time") >= end - F.make_dt_interval(F.lit(days))) & (F.col("alert_time") < end)))
     band = risk_band(F.col("risk_score"))
     return df.agg(F.count("*").alias("total_alerts"),
                   F.count_if(band == "High").alias("high_count"),

@@ -67,7 +67,7 @@ def _action_counts(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def user_activity(audit_log: DataFrame, as_of=None, days: int = 30) -> DataFrame:
     """Per user over the trailing days: totals, counts by action, distinct entities, last activity."""
-    df = _in_days(distinct_audit(audit_log), as_of, days).where(~is_blank(F.col("user_id")))
+    df = distinct_audit(_in_days(audit_log, as_of, days)).where(~is_blank(F.col("user_id")))
     totals = df.groupBy("user_id").agg(
         F.count("*").alias("total_actions"),
         F.count_distinct("entity_id").alias("distinct_entities"),
@@ -123,7 +123,7 @@ def integrity_check(audit_log: DataFrame) -> DataFrame:
 def compliance_report(audit_log: DataFrame, as_of=None, days: int = 30) -> DataFrame:
     """One audit compliance summary over the trailing days, with the entity integrity pass rate."""
     end = as_of_literal(as_of)
-    df = _in_days(distinct_audit(audit_log), as_of, days)
+    df = distinct_audit(_in_days(audit_log, as_of, days))
     totals = df.agg(
         F.count("*").alias("total_entries"),
         F.count_distinct(F.when(~is_blank(F.col("user_id")), F.col("user_id"))).alias("distinct_users"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bioflow.functions.frames import as_of_literal, maybe_broadcast, newest_per_key
+from bioflow.functions.frames import as_of_literal, newest_per_key
 from bioflow.functions.rules import (
     GROWTH_CUTS, contains_ci, growth_factor, growth_phase, hours_between, no_filter,
 )
@@ -41,7 +41,7 @@ def predicted_yield(max_density: Column) -> Column:
 # Attribution of readings to the batch running on their reactor
 
 
-def run_segments(current: DataFrame, horizon: Column) -> DataFrame:
+def run_segments(current: DataFrame) -> DataFrame:
     """Split each reactor's timeline into segments with one running batch.
 
     Breakpoints are all batch starts and ends; inside a segment the set of
@@ -50,7 +50,8 @@ def run_segments(current: DataFrame, horizon: Column) -> DataFrame:
     later matches at most one and no deduplication follows the join.  Batches
     are matched to segments on reactor and the UTC day of the segment start,
     so a segment meets only the batches running that day, never every batch of
-    its reactor.  Open batches run to ``horizon``.
+    its reactor.  An open batch can own segments up to the reactor's last
+    breakpoint; the segment that begins there has no end.
     """
     b = current.select("bioreactor_id", "batch_id", "start_date", "end_date")
     points = (b.select("bioreactor_id", F.col("start_date").alias("seg_start"))
@@ -60,8 +61,10 @@ def run_segments(current: DataFrame, horizon: Column) -> DataFrame:
               .distinct())
     segs = points.withColumn("seg_end", F.lead("seg_start").over(
         Window.partitionBy("bioreactor_id").orderBy("seg_start"))).withColumn("day", F.to_date("seg_start"))
-    last = F.coalesce(F.col("end_date"), F.greatest(horizon, F.col("start_date")))
-    batch_days = b.withColumn("day", F.explode(F.sequence(F.to_date("start_date"), F.to_date(last))))
+    last_point = F.max(F.greatest("start_date", "end_date")).over(Window.partitionBy("bioreactor_id"))
+    last = F.coalesce(F.col("end_date"), last_point)
+    batch_days = b.withColumn("last", last).where(F.col("last") >= F.col("start_date")).withColumn(
+        "day", F.explode(F.sequence(F.to_date("start_date"), F.to_date("last")))).drop("last")
     running = segs.join(batch_days, ["bioreactor_id", "day"]).where(
         (F.col("start_date") <= F.col("seg_start"))
         & (F.col("end_date").isNull() | (F.col("end_date") > F.col("seg_start"))))
@@ -70,28 +73,25 @@ def run_segments(current: DataFrame, horizon: Column) -> DataFrame:
     return winners.select("bioreactor_id", "seg_start", "seg_end", "batch_id", "start_date")
 
 
-def _segment_days(segments: DataFrame, horizon: Column) -> DataFrame:
-    """One row per segment and UTC day it covers; open segments run to ``horizon``."""
-    last = F.coalesce(F.col("seg_end"), F.greatest(horizon, F.col("seg_start")))
-    return segments.withColumn("day", F.explode(F.sequence(F.to_date("seg_start"), F.to_date(last))))
+def attribute_times(events: DataFrame, time_col: str, current: DataFrame) -> DataFrame:
+    """Add ``batch_id`` and ``batch_start`` of the batch running at ``time_col`` on the reactor.
 
-
-def attribute_times(events: DataFrame, time_col: str, current: DataFrame, horizon=None) -> DataFrame:
-    """Add ``batch_id`` and ``start_date`` of the batch running at ``time_col`` on the reactor.
-
-    The range join is keyed on reactor and UTC day, so a reactor with a large
-    share of the readings spreads over as many tasks as it has days.
+    Segments with an end are joined on reactor and UTC day, so a reactor with a
+    large share of the readings spreads over as many tasks as it has days.  A
+    reactor has at most one segment without end, which needs no days: it holds
+    however much later a reading comes.
     """
-    hz = F.date_add(F.current_timestamp(), 1).cast("timestamp") if horizon is None else as_of_literal(horizon)
-    days = maybe_broadcast(_segment_days(run_segments(current, hz), hz))
+    segments = run_segments(current)
+    days = segments.where(F.col("seg_end").isNotNull()).withColumn(
+        "day", F.explode(F.sequence(F.to_date("seg_start"), F.to_date("seg_end"))))
     e = events.withColumn("_day", F.to_date(time_col)).alias("e")
-    s = days.alias("s")
-    cond = ((F.col("e.bioreactor_id") == F.col("s.bioreactor_id")) & (F.col("e._day") == F.col("s.day"))
-            & (F.col(f"e.{time_col}") >= F.col("s.seg_start"))
-            & (F.col("s.seg_end").isNull() | (F.col(f"e.{time_col}") < F.col("s.seg_end"))))
-    joined = e.join(s, cond, "left")
-    return joined.select("e.*", F.col("s.batch_id").alias("batch_id"),
-                         F.col("s.start_date").alias("batch_start")).drop("_day")
+    s, o = days.alias("s"), segments.where(F.col("seg_end").isNull()).alias("o")
+    time = F.col(f"e.{time_col}")
+    joined = (e.join(s, (F.col("e.bioreactor_id") == F.col("s.bioreactor_id")) & (F.col("e._day") == F.col("s.day"))
+                     & (time >= F.col("s.seg_start")) & (time < F.col("s.seg_end")), "left")
+              .join(o, (F.col("e.bioreactor_id") == F.col("o.bioreactor_id")) & (time >= F.col("o.seg_start")), "left"))
+    return joined.select("e.*", F.coalesce("s.batch_id", "o.batch_id").alias("batch_id"),
+                         F.coalesce("s.start_date", "o.start_date").alias("batch_start")).drop("_day")
 
 
 def attributed_readings(readings: DataFrame, batches: DataFrame) -> DataFrame:
@@ -137,8 +137,8 @@ def batch_process_summary(readings: DataFrame, batches: DataFrame) -> DataFrame:
 def enrich_readings(readings: DataFrame, batches: DataFrame) -> DataFrame:
     """Valid readings paired with every current batch of their reactor, regardless of time."""
     valid = valid_readings(readings)
-    cur = maybe_broadcast(current_batches(batches).select(
-        "bioreactor_id", "batch_id", "product_name", F.col("status").alias("batch_status")))
+    cur = current_batches(batches).select(
+        "bioreactor_id", "batch_id", "product_name", F.col("status").alias("batch_status"))
     joined = valid.join(cur, "bioreactor_id", "left")
     return joined.select(
         "reading_id", "sensor_timestamp", "bioreactor_id", "temperature", "ph", "dissolved_oxygen",

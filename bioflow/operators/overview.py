@@ -64,8 +64,8 @@ def reactor_snapshot(equipment: DataFrame, events: DataFrame, readings: DataFram
         F.col("equipment_id").alias("bioreactor_id"),
         F.struct("health_score", "health_status", "urgency", "failure_probability", "recommended_days")
         .alias("health"))
-    week = distinct_alerts(alerts).where((F.col("alert_time") < t)
-                                         & (F.col("alert_time") >= t - F.make_dt_interval(F.lit(7))))
+    week = distinct_alerts(alerts.where((F.col("alert_time") < t)
+                                        & (F.col("alert_time") >= t - F.make_dt_interval(F.lit(7)))))
     alert_doc = week.groupBy("bioreactor_id").agg(F.struct(
         F.count("*").alias("alerts_7d"),
         F.count_if(F.col("risk_score") >= HIGH_RISK).alias("high_alerts_7d"),

@@ -10,20 +10,27 @@ from bioflow.operators import equipment as E
 from bioflow.operators import readings as R
 from bioflow.operators import rollups as U
 from bioflow.plans.common import DEFAULT_AS_OF, store, tables, written
-from bioflow.sources.ingest import land, required_batch_fields, split_batch_records
+from bioflow.sources.ingest import is_folder, land, required_batch_fields, split_batch_records
 from bioflow.sources.schemas import EQUIPMENT_READINGS, SENSOR_READINGS
 from bioflow.sources.tables import table_path
 
 
 def _land(spark: SparkSession, folder: str, name: str, schema, source: str | None, fmt: str) -> DataFrame:
-    """Land the files of folder ``source`` (default: the raw table file of ``folder``) into bronze ``name``.
+    """Land the files of folder ``source`` (default: the raw table of ``folder``) into bronze ``name``.
+
+    A raw table may be one file or a folder of part files.
 
     The bronze folder and the stream checkpoint are fixed per source folder, so
     a rerun over files already landed appends nothing.
     """
     root = store(spark, folder).root
     bronze = f"{root}/bronze/{name}"
-    pattern = None if source else table_path("", name).lstrip("/")
+    pattern = None
+    if not source:
+        if is_folder(spark, table_path(folder, name)):
+            source = table_path(folder, name)
+        else:
+            pattern = table_path("", name).lstrip("/")
     land(spark, source or folder, schema, bronze, f"{root}/_checkpoints/bronze_{name}", fmt,
          bad_records=f"{root}/bronze/{name}_unparsed", file_pattern=pattern)
     columns = [f.name for f in schema.fields] + ["ingest_date"]
@@ -42,12 +49,21 @@ def ingest_equipment_readings(spark: SparkSession, folder: str, source: str | No
     return _land(spark, folder, "equipment_readings", EQUIPMENT_READINGS, source, fmt)
 
 
+def _append_new(spark: SparkSession, folder: str, records: DataFrame, name: str) -> None:
+    """Append the batch records that table ``name`` does not hold yet, so a rerun repeats none."""
+    s = store(spark, folder)
+    same = [c for c in records.columns if c != "ingestion_timestamp"]
+    held = s.read_appended(name, records.schema).select(F.xxhash64(*same).alias("_hash"), F.col("batch_id").alias("_id"))
+    fresh = records.join(held, (F.xxhash64(*same) == F.col("_hash")) & records["batch_id"].eqNullSafe(F.col("_id")),
+                         "left_anti")
+    s.append(fresh, name)
+
+
 def ingest_batch_records(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Append accepted batch records to the bronze batch table and rejected ones to their own table."""
     accepted, rejected = split_batch_records(tables(spark, folder).batches, as_of)
-    s = store(spark, folder)
-    s.append(rejected, "bronze_batches_rejected")
-    s.append(accepted, "bronze_batches")
+    _append_new(spark, folder, rejected, "bronze_batches_rejected")
+    _append_new(spark, folder, accepted, "bronze_batches")
     return accepted
 
 
@@ -59,10 +75,7 @@ def medallion_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     raw = tables(spark, folder)
     readings = ingest_sensor_readings(spark, folder).drop("ingest_date")
     telemetry = ingest_equipment_readings(spark, folder).drop("ingest_date")
-    s = store(spark, folder)
-    accepted, rejected = split_batch_records(raw.batches, as_of)
-    s.append(rejected, "bronze_batches_rejected")
-    s.append(accepted, "bronze_batches")
+    ingest_batch_records(spark, folder, as_of)
     # Rejected records lack required fields; the silver batch layer keeps the accepted versions.
     complete = F.lit(True)
     for cond in required_batch_fields():

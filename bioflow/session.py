@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import time
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -44,4 +44,4 @@ def lake_root(spark: SparkSession, source_folder: str) -> str:
 
 def new_version_id() -> str:
     """Sortable, unique id for a written table or model version."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

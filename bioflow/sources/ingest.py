@@ -43,6 +43,12 @@ def read_landing_stream(spark: SparkSession, source: str, schema: T.StructType,
     return reader.schema(schema).load(source)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any file system that Spark reads, is a folder of part files."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def with_ingest_date(df: DataFrame, time_col: str = "sensor_timestamp") -> DataFrame:
     return df.withColumn("ingest_date", F.to_date(time_col))
 
