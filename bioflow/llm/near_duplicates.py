@@ -25,7 +25,7 @@ from bioflow.llm.groups import components, forest, tiled, whole_groups
 from bioflow.llm.scratch import written
 from bioflow.llm.words import blocks
 
-#: A pair at the threshold of 80 % misses all 42 bands of 6 registers about twice in a million.
+#: A pair at the threshold of 80 % misses all 42 bands of 6 registers about three times in a million.
 BAND_ROWS, BANDS = 6, 42
 PERCENT = 80
 #: Five standard errors of an estimate from 256 registers at the threshold.

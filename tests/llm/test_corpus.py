@@ -196,14 +196,6 @@ def test_language_on_held_out_texts(spark, sf_dir):
     assert model.predict([None, "12 !?", ""])[:2] == (["und"] * 3, [0.0] * 3)
 
 
-def test_mixing_targets():
-    sizes = {"a": 100, "b": 100, "c": 100, None: 700}
-    # Levels by hand: a, b, c weigh 5, 2, 1 and null 5 again; a is full at 300, and 700 is shared 2 : 1 : 5.
-    assert mixing.WEIGHTS == (5, 2, 1)
-    expected = {"a": 300.0, "b": 175.0, "c": 87.5, None: 437.5}
-    assert sum(expected.values()) == sum(sizes.values())
-
-
 def test_mixing_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(["w"] * rng.randint(1, 30)), [None, "a", "b", "c"][min(3, i % 9)]) for i in range(900)]
@@ -223,6 +215,7 @@ def test_mixing_meets_targets(spark):
 
 
 def test_source_levels(spark):
+    # By hand: a, b, c and null weigh 5, 2, 1 and 5; a is full at 300, and 700 is shared 2 : 1 : 5.
     sizes = spark.createDataFrame([("a", 100), ("b", 100), ("c", 100), (None, 700)], "source string, source_size long")
     assert {r["source"]: r["target"] for r in mixing.targets(sizes).collect()} == pytest.approx(
         {"a": 300.0, "b": 175.0, "c": 87.5, None: 437.5})
