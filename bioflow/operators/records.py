@@ -80,6 +80,28 @@ def material_trace(material_usage: DataFrame, batches: DataFrame) -> DataFrame:
                        "lot_batch_count")
 
 
+def batch_genealogy(material_usage: DataFrame, batches: DataFrame, qc_tests: DataFrame) -> DataFrame:
+    """Per material lot, every batch it reached with the batch's QC and contamination outcome, to scope a recall.
+
+    A batch without record or tests stays, with its outcome NULL; unknown
+    outcomes count neither as failed nor as contaminated.
+    """
+    late = F.coalesce(F.to_date("used_at") > F.col("expiry_date"), F.lit(False))
+    uses = material_usage.dropna(subset=["lot_number", "batch_id"]).groupBy("lot_number", "batch_id").agg(
+        F.sort_array(F.collect_set("material_name")).alias("material_names"),
+        F.min("used_at").alias("first_used_at"), F.bool_or(late).alias("expired_at_use"))
+    record = current_batches(batches).select("batch_id", "product_name", F.col("status").alias("batch_status"),
+                                             "contamination_confirmed")
+    verdict = qc_results(qc_tests).groupBy("batch_id").agg(F.bool_and("batch_pass").alias("qc_pass"))
+    reached = uses.join(record, "batch_id", "left").join(verdict, "batch_id", "left")
+    per_lot = reached.groupBy("lot_number").agg(
+        F.count("*").alias("batches_reached"), F.count_if(~F.col("qc_pass")).alias("batches_failed_qc"),
+        F.count_if("contamination_confirmed").alias("batches_contaminated"))
+    return reached.join(per_lot, "lot_number").select(
+        "lot_number", "batch_id", "material_names", "first_used_at", "expired_at_use", "product_name", "batch_status",
+        "qc_pass", "contamination_confirmed", "batches_reached", "batches_failed_qc", "batches_contaminated")
+
+
 def _children(df: DataFrame, key: str, sort_fields: list[str], out_fields: list[str], name: str) -> DataFrame:
     """One sorted array of structs per parent key; the children of one batch are few.
 

@@ -26,6 +26,11 @@ def material_trace(spark: SparkSession, folder: str) -> DataFrame:
     return C.material_trace(t.material_usage, t.batches)
 
 
+def batch_genealogy(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return C.batch_genealogy(t.material_usage, t.batches, t.qc_tests)
+
+
 def batch_detail(spark: SparkSession, folder: str, batch_id=None) -> DataFrame:
     t = tables(spark, folder)
     return C.batch_detail(t.batches, t.qc_tests, t.material_usage, batch_id)

@@ -62,6 +62,8 @@ def run_available(df: DataFrame, sink: str, checkpoint: str, partition_by: list[
               .trigger(availableNow=True))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    # The report sums over all micro-batches, so the query must remember them all, not just the newest.
+    df.sparkSession.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1_000_000)
     query = writer.start(sink)
     query.awaitTermination()
     progress = [_as_dict(p) for p in query.recentProgress]
