@@ -13,9 +13,9 @@ they meet at anchors:
    of equal runs keeps one sample, its smallest document, and all other
    documents lose the run.
 
-Anchors and surroundings travel as compressed arrays.  Everything about one
-passage is merged per batch before it travels, so a passage that very many
-documents share is as cheap as any other.
+Anchors and surroundings travel as compressed arrays.  The text of a passage
+that many documents share travels once per batch; of every other occurrence only
+the document and the place do.
 """
 
 from __future__ import annotations
