@@ -105,6 +105,20 @@ def attribute_readings(readings: DataFrame, batches: DataFrame) -> DataFrame:
         "reading_id", "sensor_timestamp", "bioreactor_id", "batch_id", "culture_age_hours")
 
 
+def batch_context(flagged: DataFrame, batches: DataFrame) -> DataFrame:
+    """Readings with the product and status of the batch running at their time and an expected health score.
+
+    ``flagged`` holds readings with their specification flags, as a table or a
+    stream; each row gives one row, so the result grows with the readings alone.
+    """
+    current = current_batches(batches)
+    known = current.select("batch_id", "product_name", F.col("status").alias("batch_status"))
+    landing = [c for c in ("ingested_at",) if c in flagged.columns]
+    return attribute_times(flagged, "sensor_timestamp", current).join(known, "batch_id", "left").select(
+        "reading_id", "sensor_timestamp", "bioreactor_id", "temperature", "ph", "dissolved_oxygen", "cell_density",
+        "all_specs_met", "batch_id", "product_name", "batch_status", health_of_specs().alias("health_score"), *landing)
+
+
 def growth_phases(readings: DataFrame, batches: DataFrame, cuts=GROWTH_CUTS) -> DataFrame:
     """Culture age, growth phase and growth factor of every attributed valid reading."""
     a = attribute_readings(readings, batches)
@@ -134,6 +148,11 @@ def batch_process_summary(readings: DataFrame, batches: DataFrame) -> DataFrame:
 # Reactor-level joins kept as the plant defines them (every batch of the reactor)
 
 
+def health_of_specs() -> Column:
+    """Expected health score of a reading, by whether it meets all specifications."""
+    return F.when(F.col("all_specs_met"), F.lit(97.5)).otherwise(F.lit(75.0))
+
+
 def enrich_readings(readings: DataFrame, batches: DataFrame) -> DataFrame:
     """Valid readings paired with every current batch of their reactor, regardless of time."""
     valid = valid_readings(readings)
@@ -143,7 +162,7 @@ def enrich_readings(readings: DataFrame, batches: DataFrame) -> DataFrame:
     return joined.select(
         "reading_id", "sensor_timestamp", "bioreactor_id", "temperature", "ph", "dissolved_oxygen",
         "cell_density", "all_specs_met", "batch_id", "product_name", "batch_status",
-        F.when(F.col("all_specs_met"), F.lit(97.5)).otherwise(F.lit(75.0)).alias("health_score"))
+        health_of_specs().alias("health_score"))
 
 
 def batch_analytics(readings: DataFrame, batches: DataFrame, as_of=None) -> DataFrame:

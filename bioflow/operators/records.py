@@ -70,13 +70,18 @@ def qc_pass_rates(qc_tests: DataFrame, batches: DataFrame) -> DataFrame:
     return per.withColumn("pass_rate", F.round(F.lit(100.0) * F.col("batches_passed") / F.col("batches_tested"), 1))
 
 
+def expired_at_use() -> Column:
+    """Whether a lot was used on a UTC date after its expiry date."""
+    return F.to_date("used_at") > F.col("expiry_date")
+
+
 def material_trace(material_usage: DataFrame, batches: DataFrame) -> DataFrame:
     """Each use of a material lot by a known batch, expiry at use, and batches per lot."""
     known = batches.select("batch_id").distinct()
     per_lot = material_usage.groupBy("lot_number").agg(F.count_distinct("batch_id").alias("lot_batch_count"))
     uses = material_usage.join(known, "batch_id", "left_semi").join(per_lot, "lot_number", "left")
     return uses.select("usage_id", "batch_id", "lot_number", "material_name", "quantity_used", "used_at",
-                       "expiry_date", (F.to_date("used_at") > F.col("expiry_date")).alias("expired_at_use"),
+                       "expiry_date", expired_at_use().alias("expired_at_use"),
                        "lot_batch_count")
 
 
@@ -86,7 +91,7 @@ def batch_genealogy(material_usage: DataFrame, batches: DataFrame, qc_tests: Dat
     A batch without record or tests stays, with its outcome NULL; unknown
     outcomes count neither as failed nor as contaminated.
     """
-    late = F.coalesce(F.to_date("used_at") > F.col("expiry_date"), F.lit(False))
+    late = F.coalesce(expired_at_use(), F.lit(False))
     uses = material_usage.dropna(subset=["lot_number", "batch_id"]).groupBy("lot_number", "batch_id").agg(
         F.sort_array(F.collect_set("material_name")).alias("material_names"),
         F.min("used_at").alias("first_used_at"), F.bool_or(late).alias("expired_at_use"))

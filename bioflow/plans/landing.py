@@ -9,6 +9,7 @@ from bioflow.operators import batches as B
 from bioflow.operators import equipment as E
 from bioflow.operators import readings as R
 from bioflow.operators import rollups as U
+from bioflow.plans.batches import CURRENT_TABLE
 from bioflow.plans.common import DEFAULT_AS_OF, store, tables, written
 from bioflow.sources.ingest import is_folder, land, required_batch_fields, split_batch_records
 from bioflow.sources.schemas import EQUIPMENT_READINGS, SENSOR_READINGS
@@ -88,10 +89,9 @@ def medallion_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     out[("silver", "readings")] = silver = written(spark, folder, R.validate_sensor_readings(readings, as_of),
                                                    "silver_readings")
     out[("silver", "quarantine")] = written(spark, folder, R.quarantine_readings(readings), "silver_quarantine")
-    out[("silver", "current_batches")] = current = written(spark, folder, B.current_batches(batches),
-                                                           "silver_current_batches")
-    out[("silver", "enriched_readings")] = written(spark, folder, B.enrich_readings(readings, current),
-                                                   "silver_enriched_readings")
+    merged = B.merge_batch_versions(store(spark, folder).read(CURRENT_TABLE), batches)
+    out[("silver", "current_batches")] = current = written(spark, folder, merged, CURRENT_TABLE)
+    out[("silver", "batch_context")] = written(spark, folder, B.batch_context(silver, current), "silver_batch_context")
     out[("silver", "equipment_health")] = written(spark, folder, E.equipment_health(telemetry),
                                                   "silver_equipment_health")
     out[("gold", "hourly_metrics")] = written(spark, folder, U.hourly_metrics(silver), "gold_hourly_metrics")

@@ -20,6 +20,14 @@ from bioflow.session import new_version_id
 LOG_SCHEMA = "name string, version string, path string, created_at timestamp, meta string"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 class TableStore:
     """Named, versioned tables below ``root`` (layers such as bronze, silver, gold)."""
 
@@ -44,10 +52,7 @@ class TableStore:
         self.spark.createDataFrame(row, LOG_SCHEMA).write.mode("append").parquet(self.log_path)
 
     def versions(self, name: str | None = None) -> DataFrame:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            log = self.spark.createDataFrame([], LOG_SCHEMA)
+        log = read_or_empty(self.spark, self.log_path, LOG_SCHEMA)
         return log if name is None else log.where(F.col("name") == name)
 
     def latest(self, name: str) -> dict | None:
@@ -72,8 +77,4 @@ class TableStore:
         return path
 
     def read_appended(self, name: str, schema) -> DataFrame:
-        path = f"{self.root}/{name}"
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, f"{self.root}/{name}", schema)
