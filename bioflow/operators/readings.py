@@ -126,22 +126,36 @@ def late_arrivals(readings: DataFrame, delay_minutes: float = 60.0) -> DataFrame
 
 
 def reading_coverage(readings: DataFrame) -> DataFrame:
-    """Per reactor and UTC day: readings, active clock hours, first and last reading and the longest gap.
+    """Per reactor and UTC day: readings, active clock hours, first and last reading and the longest silence.
 
     A probe that goes silent shows as few active hours or a long gap before
-    its hourly metrics look wrong.  Gaps are measured inside a reactor-day, so
-    the ordered pass never spans a reactor's whole history.
+    its hourly metrics look wrong.  Silence since an earlier day counts on the
+    day it ends, and on every day without readings that it spans, which gets a
+    row of its own.  Readings are ordered inside a reactor-day; only the daily
+    rows are ordered over a reactor's whole history.
     """
     r = (distinct_readings(readings).select("reading_id", "bioreactor_id", "sensor_timestamp")
          .withColumn("reading_date", F.to_date("sensor_timestamp")))
     w = Window.partitionBy("bioreactor_id", "reading_date").orderBy("sensor_timestamp", "reading_id")
     ts = F.col("sensor_timestamp")
-    gap = (F.unix_micros(ts) - F.unix_micros(F.lag(ts).over(w))) / F.lit(6e7)
-    return (r.withColumn("gap", gap).groupBy("bioreactor_id", "reading_date")
-            .agg(F.count("*").alias("reading_count"),
-                 F.count_distinct(F.date_trunc("hour", ts)).alias("active_hours"),
-                 F.min(ts).alias("first_reading"), F.max(ts).alias("last_reading"),
-                 F.max("gap").alias("max_gap_minutes")))
+
+    def minutes(later: Column, earlier: Column) -> Column:
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(6e7)
+
+    daily = (r.withColumn("gap", minutes(ts, F.lag(ts).over(w))).groupBy("bioreactor_id", "reading_date")
+             .agg(F.count("*").alias("reading_count"),
+                  F.count_distinct(F.date_trunc("hour", ts)).alias("active_hours"),
+                  F.min(ts).alias("first_reading"), F.max(ts).alias("last_reading"), F.max("gap").alias("gap")))
+    before = F.lag("last_reading").over(Window.partitionBy("bioreactor_id").orderBy("reading_date"))
+    days = F.sequence(F.coalesce(F.date_add(F.to_date("before"), 1), F.col("reading_date")), F.col("reading_date"))
+    spanned = (daily.withColumn("before", before).withColumn("silence", minutes(F.col("first_reading"), F.col("before")))
+               .withColumn("day", F.explode(days)))
+    read = F.col("day") == F.col("reading_date")
+    return spanned.select(
+        "bioreactor_id", F.col("day").alias("reading_date"),
+        *[F.when(read, F.col(c)).otherwise(0).alias(c) for c in ("reading_count", "active_hours")],
+        *[F.when(read, F.col(c)).alias(c) for c in ("first_reading", "last_reading")],
+        F.greatest("silence", F.when(read, F.col("gap"))).alias("max_gap_minutes"))
 
 
 # Specification per excursion parameter: (parameter, low, high).
@@ -346,9 +360,22 @@ WITH r AS (SELECT reading_id, bioreactor_id, sensor_timestamp FROM sensor_readin
 d AS (SELECT *, CAST(timezone('UTC', sensor_timestamp) AS DATE) AS reading_date FROM r),
 g AS (SELECT *, (epoch_us(sensor_timestamp) - epoch_us(lag(sensor_timestamp) OVER (
                   PARTITION BY bioreactor_id, reading_date ORDER BY sensor_timestamp, reading_id))) / 6e7 AS gap
-      FROM d)
-SELECT bioreactor_id, reading_date, CAST(count(*) AS BIGINT) AS reading_count,
-       CAST(count(DISTINCT date_trunc('hour', sensor_timestamp)) AS BIGINT) AS active_hours,
-       min(sensor_timestamp) AS first_reading, max(sensor_timestamp) AS last_reading, max(gap) AS max_gap_minutes
-FROM g GROUP BY 1, 2
+      FROM d),
+day AS (
+  SELECT bioreactor_id, reading_date, count(*) AS n, count(DISTINCT date_trunc('hour', sensor_timestamp)) AS hours,
+         min(sensor_timestamp) AS first, max(sensor_timestamp) AS last, max(gap) AS gap
+  FROM g GROUP BY 1, 2),
+spell AS (
+  SELECT *, lag(reading_date) OVER reactor AS day_before,
+         (epoch_us(first) - epoch_us(lag(last) OVER reactor)) / 6e7 AS silence
+  FROM day WINDOW reactor AS (PARTITION BY bioreactor_id ORDER BY reading_date)),
+silent AS (
+  SELECT bioreactor_id, silence, CAST(unnest(generate_series(
+           CAST(day_before + 1 AS TIMESTAMP), CAST(reading_date - 1 AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS reading_date
+  FROM spell WHERE reading_date > day_before + 1)
+SELECT bioreactor_id, reading_date, CAST(n AS BIGINT) AS reading_count, CAST(hours AS BIGINT) AS active_hours,
+       first AS first_reading, last AS last_reading, greatest(gap, silence) AS max_gap_minutes
+FROM spell
+UNION ALL
+SELECT bioreactor_id, reading_date, 0, 0, NULL, NULL, silence FROM silent
 """
