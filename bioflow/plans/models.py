@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bioflow.functions.frames import as_of_literal, side_by_side
 from bioflow.models import anomaly as M
+from bioflow.models import failure_model as FM
 from bioflow.models import features as FE
 from bioflow.models import yield_model as Y
 from bioflow.operators import readings as R
@@ -216,3 +217,15 @@ def yield_model_training(spark: SparkSession, folder: str) -> DataFrame:
     s.write(Y.feature_importance(spark, meta), "yield_model_importances", meta={"version": meta["version"]})
     return summary.select("model_version", "train_rows", "test_rows", "train_rmse", "test_rmse", "train_r2",
                           "test_r2", "test_mae")
+
+
+def failure_forecast(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, horizon: int = 7) -> DataFrame:
+    """Train and save the machine failure model, then forecast each machine's need for repair with it."""
+    t, s = tables(spark, folder), store(spark, folder)
+    now = as_of_literal(as_of)
+    days = written(spark, folder, FM.machine_days(t.equipment_readings.where(F.col("sensor_timestamp") < now),
+                                                  t.equipment_events.where(F.col("event_time") < now), horizon),
+                   "model_machine_days")
+    examples = written(spark, folder, FM.labelled_days(days, now, horizon), "model_failure_examples")
+    FM.fit_failure_model(s, examples, horizon)
+    return FM.forecast_failures(s, days)
