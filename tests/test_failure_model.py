@@ -15,7 +15,7 @@ from bioflow.sources import schemas as S
 
 def test_features_end_with_the_day_and_labels_start_after_it(spark):
     readings = spark.createDataFrame(
-        [(i, datetime(2025, 1, day, 12), "EQ", "Centrifuge", 100.0 * day, 1.0 * day, None, None)
+        [(i, datetime(2025, 1, day, 12), "EQ", "Centrifuge", 100.0 * day, day / 10, None, None)
          for i, day in enumerate((6, 7, 20))], S.EQUIPMENT_READINGS)
     repair = (1, "EQ", "Corrective Maintenance", datetime(2025, 1, 14, 23), None, None)
     events = spark.createDataFrame([repair, repair, (2, "EQ", "Error", datetime(2025, 1, 7, 23), None, None)],
@@ -26,7 +26,7 @@ def test_features_end_with_the_day_and_labels_start_after_it(spark):
     assert [rows[d]["needs_repair"] for d in (6, 7, 20)] == [0.0, 1.0, 0.0]
     assert [rows[d]["errors_month"] for d in (6, 7, 20)] == [FM.UNKNOWN, 1.0, 1.0]
     assert [rows[d]["days_since_maintenance"] for d in (6, 7, 20)] == [FM.UNKNOWN, FM.UNKNOWN, 6.0]
-    assert [rows[d]["vibration_week"] for d in (6, 7, 20)] == [6.0, 6.5, 20.0]
+    assert [rows[d]["vibration_week"] for d in (6, 7, 20)] == pytest.approx([0.6, 0.65, 2.0])
 
 
 def test_forecast_is_calibrated_and_ignores_later_rows(spark, sf_dir):
