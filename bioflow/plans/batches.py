@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bioflow.operators import batches as B
+from bioflow.operators import harvest as H
 from bioflow.plans.common import DEFAULT_AS_OF, store, tables, written
 
 CURRENT_TABLE = "silver_current_batches"
@@ -71,3 +72,10 @@ def site_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_deviations(spark: SparkSession, folder: str) -> DataFrame:
     return B.batch_deviations(tables(spark, folder).batches)
+
+
+def harvest_forecast(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Best harvest time of every running batch; the growth courses behind it are written as a gold table."""
+    t = tables(spark, folder)
+    courses = written(spark, folder, H.growth_courses(t.sensor_readings, t.batches, as_of), "gold_growth_courses")
+    return H.harvest_forecast(courses, t.batches, as_of)
