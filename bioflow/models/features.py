@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,9 +79,14 @@ def yield_features(readings: DataFrame, batches: DataFrame) -> DataFrame:
     """Eleven early-culture features per current batch and its yield label.
 
     Only readings up to culture hour 48 are used, so nothing recorded later can
-    leak into a forecast made at that point.
+    leak into a forecast made at that point.  Days on which no batch of a
+    reactor is that young are left out before anything is shuffled.
     """
-    a = attributed_readings(readings, batches).where(
+    first_days = current_batches(batches).select("bioreactor_id", F.explode(F.sequence(
+        F.to_date("start_date"), F.date_add(F.to_date("start_date"), math.ceil(EARLY_HOURS / 24)))).alias("day"))
+    early = readings.withColumn("day", F.to_date("sensor_timestamp")).join(
+        first_days.distinct(), ["bioreactor_id", "day"], "left_semi").drop("day")
+    a = attributed_readings(early, batches).where(
         F.col("batch_id").isNotNull() & (F.col("culture_age_hours") <= EARLY_HOURS))
     age = F.col("culture_age_hours")
     day_one = age <= DAY_ONE_HOURS

@@ -165,30 +165,32 @@ EXCURSION_SPECS = (("temperature", 36.9, 37.1), ("ph", 6.95, 7.05), ("dissolved_
 def excursions(readings: DataFrame, bucket: str = "hour") -> DataFrame:
     """Maximal runs of consecutive out-of-spec valid readings per reactor and parameter.
 
-    Readings are first split by reactor, parameter and UTC time ``bucket``
+    Readings are first split by reactor and UTC time ``bucket``
     (an hour by default), so a reactor holding a large share of all rows
     still spreads over many tasks.  Runs are found inside each bucket; runs
     touching a bucket edge are then stitched on the much smaller table of
     edge runs.
     """
-    valid = valid_readings(readings)
-    specs = F.array(*[F.struct(F.lit(p).alias("parameter"), F.col(p).alias("value"),
-                               F.lit(lo).alias("low"), F.lit(hi).alias("high"))
-                      for p, lo, hi in EXCURSION_SPECS])
-    long = (valid.select("bioreactor_id", "sensor_timestamp", "reading_id", F.explode(specs).alias("s"))
-            .select("bioreactor_id", "sensor_timestamp", "reading_id", "s.parameter", "s.value",
-                    (~F.col("s.value").between(F.col("s.low"), F.col("s.high"))).alias("out"),
-                    F.greatest(F.col("s.low") - F.col("s.value"), F.col("s.value") - F.col("s.high")).alias("distance"),
-                    F.date_trunc(bucket, "sensor_timestamp").alias("day")))
-    order = [F.col("sensor_timestamp"), F.col("reading_id")]
-    day_w = Window.partitionBy("bioreactor_id", "parameter", "day").orderBy(*order)
-    marked = (long
-              .withColumn("pos", F.row_number().over(day_w))
-              .withColumn("day_rows", F.count("*").over(Window.partitionBy("bioreactor_id", "parameter", "day")))
-              .withColumn("breaks", F.sum(F.when(F.col("out"), 0).otherwise(1)).over(
-                  day_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    valid = valid_readings(readings).withColumn("day", F.date_trunc(bucket, "sensor_timestamp"))
+    whole_w = Window.partitionBy("bioreactor_id", "day")
+    day_w = whole_w.orderBy("sensor_timestamp", "reading_id")
+    so_far = day_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def check(parameter: str, low: float, high: float) -> Column:
+        value = F.col(parameter)
+        inside = value.between(low, high)
+        return F.struct(F.lit(parameter).alias("parameter"), value.alias("value"), (~inside).alias("out"),
+                        F.greatest(low - value, value - high).alias("distance"),
+                        F.sum(F.when(inside, 1).otherwise(0)).over(so_far).alias("breaks"))
+
+    # All parameters share one ordered pass; only readings out of a specification get a row per parameter.
+    checks = valid.select("bioreactor_id", "day", "sensor_timestamp", "reading_id",
+                          F.row_number().over(day_w).alias("pos"), F.count("*").over(whole_w).alias("day_rows"),
+                          F.array(*[check(*spec) for spec in EXCURSION_SPECS]).alias("checks"))
+    marked = checks.withColumn("c", F.explode(F.filter("checks", lambda c: c["out"]))).select(
+        "bioreactor_id", "day", "sensor_timestamp", "reading_id", "pos", "day_rows", "c.*")
     peak_order = F.struct(F.col("distance"), -F.unix_micros("sensor_timestamp"), -F.col("reading_id"))
-    local = (marked.where("out")
+    local = (marked
              .groupBy("bioreactor_id", "parameter", "day", "breaks")
              .agg(F.min("sensor_timestamp").alias("start_time"),
                   F.max("sensor_timestamp").alias("end_time"),
@@ -205,12 +207,12 @@ def excursions(readings: DataFrame, bucket: str = "hour") -> DataFrame:
     inner = local.where(~edge).select("bioreactor_id", "parameter", "start_time", "end_time", "reading_count",
                                       "peak_value")
     edges = local.where(edge)
-    # The bucket with readings that precedes each bucket, per reactor and parameter.
-    days = (long.select("bioreactor_id", "parameter", "day").distinct()
-            .withColumn("prev_day", F.lag("day").over(Window.partitionBy("bioreactor_id", "parameter").orderBy("day"))))
+    # The bucket with readings that precedes each bucket of a reactor.
+    days = (valid.select("bioreactor_id", "day").distinct()
+            .withColumn("prev_day", F.lag("day").over(Window.partitionBy("bioreactor_id").orderBy("day"))))
     open_ends = (edges.where("touches_end")
                  .select("bioreactor_id", "parameter", F.col("day").alias("prev_day"), F.lit(True).alias("prev_open")))
-    linked = (edges.join(days, ["bioreactor_id", "parameter", "day"], "left")
+    linked = (edges.join(days, ["bioreactor_id", "day"], "left")
               .join(open_ends, ["bioreactor_id", "parameter", "prev_day"], "left")
               .withColumn("continues", F.col("touches_start") & F.coalesce(F.col("prev_open"), F.lit(False))))
     run_w = (Window.partitionBy("bioreactor_id", "parameter").orderBy("start_time")

@@ -1,7 +1,9 @@
 """Model jobs: contamination windows and labels, the anomaly model, the yield model and their metrics.
 
 Fitted models are saved as versions in the layer store; scoring jobs take the
-newest version and fit one first only when none has been saved yet.
+newest version and fit one first only when none has been saved yet.  A model
+belongs to the folder it was trained on; ``trained_on`` names that folder where
+a job scores the tables of another one.
 """
 
 from __future__ import annotations
@@ -14,10 +16,9 @@ from bioflow.models import anomaly as M
 from bioflow.models import failure_model as FM
 from bioflow.models import features as FE
 from bioflow.models import yield_model as Y
-from bioflow.operators import readings as R
-from bioflow.operators import rollups as U
 from bioflow.operators.batches import current_batches
 from bioflow.plans.common import DEFAULT_AS_OF, DEFAULT_FIT_END, store, tables, written
+from bioflow.plans.readings import contamination_risk
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -39,7 +40,7 @@ def _labelled_windows(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     """Written feature windows and their labelled subset (batch running at window start)."""
     t = tables(spark, folder)
     windows = written(spark, folder, FE.contamination_features(t.sensor_readings), "model_window_features")
-    return windows, FE.label_windows(windows, t.batches)
+    return windows, written(spark, folder, FE.label_windows(windows, t.batches), "anomaly_training_windows")
 
 
 def training_set(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
@@ -78,22 +79,21 @@ def anomaly_model(spark: SparkSession, folder: str) -> M.AnomalyModel:
     return found
 
 
-def score_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    model = anomaly_model(spark, folder)
+def score_anomalies(spark: SparkSession, folder: str, trained_on: str | None = None) -> DataFrame:
+    model = anomaly_model(spark, trained_on or folder)
     scored = model.score(FE.contamination_features(tables(spark, folder).sensor_readings))
     return scored.select("bioreactor_id", "window_start", "anomaly_score", "is_anomaly")
 
 
 def anomaly_risk(spark: SparkSession, folder: str, fit_end=DEFAULT_FIT_END) -> DataFrame:
-    windows = U.contamination_risk(R.valid_readings(tables(spark, folder).sensor_readings))
-    return M.anomaly_risk(windows, fit_end)
+    return M.anomaly_risk(contamination_risk(spark, folder), fit_end)
 
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The rule-based High risk level judged against confirmed contamination of the running batch."""
-    t = tables(spark, folder)
-    windows = U.contamination_risk(R.valid_readings(t.sensor_readings))
-    labelled = FE.label_windows(windows, t.batches).withColumn("predicted", F.col("risk_level") == "High")
+    labelled = FE.label_windows(contamination_risk(spark, folder), tables(spark, folder).batches)
+    labelled = written(spark, folder, labelled.withColumn("predicted", F.col("risk_level") == "High"),
+                       "judged_risk_windows")
     return M.binary_metrics(labelled, "contaminated", "predicted", "contamination_risk_score")
 
 
@@ -131,8 +131,8 @@ def yield_model(spark: SparkSession, folder: str):
     return found
 
 
-def predict_yield(spark: SparkSession, folder: str) -> DataFrame:
-    model, meta = yield_model(spark, folder)
+def predict_yield(spark: SparkSession, folder: str, trained_on: str | None = None) -> DataFrame:
+    model, meta = yield_model(spark, trained_on or folder)
     return Y.predict_yield(model, meta, yield_features(spark, folder))
 
 
@@ -141,14 +141,15 @@ def feature_importance(spark: SparkSession, folder: str, top: int = 5) -> DataFr
     return Y.feature_importance(spark, meta, top)
 
 
-def running_batch_forecast(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def running_batch_forecast(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                           trained_on: str | None = None) -> DataFrame:
     """Yield forecast of batches still in progress and past culture hour 48 at ``as_of``."""
     t = tables(spark, folder)
     cutoff = as_of_literal(as_of) - F.expr("INTERVAL 48 HOURS")
     running = (current_batches(t.batches)
                .where((F.col("status") == "In Progress") & (F.col("start_date") <= cutoff))
                .select("batch_id", "bioreactor_id"))
-    model, meta = yield_model(spark, folder)
+    model, meta = yield_model(spark, trained_on or folder)
     features = FE.yield_features(t.sensor_readings, t.batches).join(running.select("batch_id"), "batch_id",
                                                                      "left_semi")
     predicted = Y.predict_yield(model, meta, features)
@@ -173,7 +174,6 @@ def anomaly_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """Whole anomaly training run: features, labels, window split, scaler and forest, held-out evaluation."""
     s = store(spark, folder)
     _, labelled = _labelled_windows(spark, folder)
-    labelled = written(spark, folder, labelled, "anomaly_training_windows")
     s.write(FE.label_profile(labelled), "model_training_label_profile")
     split = labelled.withColumn("split", FE.split_column(SEED, TEST_FRACTION, *WINDOW_KEY))
     normal_train = split.where((F.col("split") == "train") & (F.col("contaminated") == 0))
@@ -190,15 +190,16 @@ def anomaly_model_training(spark: SparkSession, folder: str) -> DataFrame:
     return written(spark, folder, summary, "anomaly_training_runs")
 
 
-def anomaly_detection_job(spark: SparkSession, folder: str, since=DEFAULT_FIT_END) -> DataFrame:
+def anomaly_detection_job(spark: SparkSession, folder: str, since=DEFAULT_FIT_END,
+                          trained_on: str | None = None) -> DataFrame:
     """Score windows starting at or after ``since`` and append high-risk ones to the alert table.
 
     Risk rescales the anomaly score with the training score range saved with
     the model.  Windows already in the alert table are not appended again.
     """
-    model = anomaly_model(spark, folder)
-    windows = FE.contamination_features(tables(spark, folder).sensor_readings).where(
-        F.col("window_start") >= as_of_literal(since))
+    model, start = anomaly_model(spark, trained_on or folder), as_of_literal(since)
+    recent = tables(spark, folder).sensor_readings.where(F.col("sensor_timestamp") >= start)
+    windows = FE.contamination_features(recent).where(F.col("window_start") >= start)
     risk = M.score_to_risk(model.score(windows), float(model.meta["min_s"]), float(model.meta["max_s"]))
     alerts = risk.where(F.col("risk") > ALERT_RISK).select(
         *WINDOW_KEY, "anomaly_score", "risk", "band", "action", F.lit(model.version).alias("model_version"))
