@@ -173,3 +173,17 @@ r AS (SELECT batch_id, yield_percent,
 SELECT batch_id, CASE WHEN raw IS NOT NULL THEN least(greatest(raw, 75), 98) END AS baseline_yield, yield_percent
 FROM r
 """
+
+TRAINING_SET_SQL = """
+WITH w AS (""" + CONTAMINATION_FEATURES_SQL + """),
+cb AS (SELECT * FROM batches QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY updated_at DESC) = 1),
+m AS (
+  SELECT w.*, cb.batch_id, cb.contamination_confirmed
+  FROM w JOIN cb ON w.bioreactor_id = cb.bioreactor_id AND w.window_start >= cb.start_date
+       AND (cb.end_date IS NULL OR w.window_start < cb.end_date)
+  QUALIFY row_number() OVER (PARTITION BY w.bioreactor_id, w.window_start
+                             ORDER BY cb.start_date DESC, cb.batch_id) = 1)
+SELECT bioreactor_id, window_start, batch_id, """ + ", ".join(CONTAMINATION_FEATURES) + """,
+       CAST(contamination_confirmed AS INT) AS contaminated
+FROM m WHERE contamination_confirmed IS NOT NULL
+"""

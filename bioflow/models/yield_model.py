@@ -10,7 +10,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bioflow.models.features import YIELD_FEATURES, split_column
+from bioflow.models.features import BASELINE_YIELD_SQL, YIELD_FEATURES, split_column
 from bioflow.session import new_version_id
 from bioflow.sources.store import TableStore
 
@@ -116,3 +116,12 @@ def feature_importance(spark: SparkSession, meta: dict, top: int = 5) -> DataFra
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     ranked = df.withColumn("importance_rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("importance_rank") <= top).select("importance_rank", "feature", "importance")
+
+
+REGRESSION_METRICS_SQL = """
+WITH b AS (SELECT *, baseline_yield - yield_percent AS e FROM (""" + BASELINE_YIELD_SQL + """)
+           WHERE baseline_yield IS NOT NULL AND yield_percent <> 0)
+SELECT count(*) AS n_rows, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
+       1 - sum(e * e) / nullif(var_pop(yield_percent) * count(*), 0) AS r2
+FROM b
+"""

@@ -82,3 +82,17 @@ def reactor_snapshot(equipment: DataFrame, events: DataFrame, readings: DataFram
     for part in (process, maint, sensors, health, alert_doc, predictions):
         doc = doc.join(part, "bioreactor_id", "left")
     return doc.withColumn("as_of", t)
+
+
+PLANT_KPIS_SQL = """
+WITH cb AS (SELECT * FROM batches QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY updated_at DESC) = 1),
+latest AS (SELECT * FROM sensor_readings QUALIFY row_number() OVER (
+             PARTITION BY bioreactor_id ORDER BY sensor_timestamp DESC, reading_id DESC) = 1)
+SELECT (SELECT count(*) FROM cb WHERE status = 'In Progress') AS in_progress_batches,
+       (SELECT avg(yield_percent) FROM cb) AS avg_yield,
+       (SELECT count(*) FROM equipment WHERE health_score < 80) AS machines_attention,
+       (SELECT count(*) FROM latest WHERE temperature BETWEEN 36.9 AND 37.1 AND ph BETWEEN 6.95 AND 7.05
+                                      AND dissolved_oxygen BETWEEN 40 AND 50) AS operational_reactors,
+       (SELECT arg_max(cell_density, (sensor_timestamp, reading_id)) FROM sensor_readings
+        WHERE cell_density IS NOT NULL) AS latest_cell_density
+"""
