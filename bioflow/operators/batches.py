@@ -167,9 +167,12 @@ def enrich_readings(readings: DataFrame, batches: DataFrame) -> DataFrame:
 
 def batch_analytics(readings: DataFrame, batches: DataFrame, as_of=None) -> DataFrame:
     """Current batches with their reactor's all-time profile, formula yield and age in days."""
-    profile = reactor_profile(valid_readings(readings))
-    cur = current_batches(batches)
-    joined = cur.join(profile, "bioreactor_id", "left")
+    return profiled_batches(valid_readings(readings), batches, as_of)
+
+
+def profiled_batches(valid: DataFrame, batches: DataFrame, as_of=None) -> DataFrame:
+    """The same from readings that are valid already, such as the silver table."""
+    joined = current_batches(batches).join(reactor_profile(valid), "bioreactor_id", "left")
     return joined.select(
         "batch_id", "product_name", "start_date", "status", "bioreactor_id",
         "max_cell_density_achieved", "avg_temperature", "avg_ph", "process_compliance_rate",

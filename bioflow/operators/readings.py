@@ -28,10 +28,20 @@ def with_spec_flags(df: DataFrame) -> DataFrame:
     return df.withColumns(spec_flag_columns(PROCESS_SPEC))
 
 
+def kept_rows(distinct: DataFrame) -> DataFrame:
+    """Those of the distinct readings that pass the three drop rules, with the process-spec flags."""
+    return with_spec_flags(distinct.where(passes_drop_rules(DROP_RULES)))
+
+
+def rejected_rows(distinct: DataFrame) -> DataFrame:
+    """Those of the distinct readings that fail a drop rule, with the failed rule names in rule order."""
+    rejected = distinct.select("reading_id", "sensor_timestamp", "bioreactor_id", "temperature", "ph",
+                               "dissolved_oxygen").where(~passes_drop_rules(DROP_RULES))
+    return rejected.withColumn("failed_rules", failed_rule_names(DROP_RULES))
+
+
 def valid_readings(readings: DataFrame) -> DataFrame:
-    """Distinct readings passing the three drop rules, with the process-spec flags."""
-    kept = distinct_readings(readings).where(passes_drop_rules(DROP_RULES))
-    return with_spec_flags(kept)
+    return kept_rows(distinct_readings(readings))
 
 
 def validate_sensor_readings(readings: DataFrame, as_of=None) -> DataFrame:
@@ -47,11 +57,7 @@ def spec_flags(readings: DataFrame) -> DataFrame:
 
 
 def quarantine_readings(readings: DataFrame) -> DataFrame:
-    """Distinct readings failing a drop rule, with the failed rule names in rule order."""
-    rejected = (distinct_readings(readings)
-                .select("reading_id", "sensor_timestamp", "bioreactor_id", "temperature", "ph", "dissolved_oxygen")
-                .where(~passes_drop_rules(DROP_RULES)))
-    return rejected.withColumn("failed_rules", failed_rule_names(DROP_RULES))
+    return rejected_rows(distinct_readings(readings))
 
 
 def rule_failure_counts(quarantine: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from bioflow.operators import batches as B
 from bioflow.operators import equipment as E
-from bioflow.operators import readings as R
 from bioflow.operators import rollups as U
 from bioflow.plans.batches import CURRENT_TABLE
 from bioflow.plans.common import DEFAULT_AS_OF, store, tables, written
+from bioflow.plans.readings import silver_readings
 from bioflow.sources.ingest import is_folder, land, required_batch_fields, split_batch_records
 from bioflow.sources.schemas import EQUIPMENT_READINGS, SENSOR_READINGS
 from bioflow.sources.tables import table_path
@@ -86,9 +86,8 @@ def medallion_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     out = {}
     out[("bronze", "sensor_readings")] = readings
     out[("bronze", "equipment_readings")] = telemetry
-    out[("silver", "readings")] = silver = written(spark, folder, R.validate_sensor_readings(readings, as_of),
-                                                   "silver_readings")
-    out[("silver", "quarantine")] = written(spark, folder, R.quarantine_readings(readings), "silver_quarantine")
+    silver, quarantine = silver_readings(spark, folder, readings, as_of)
+    out[("silver", "readings")], out[("silver", "quarantine")] = silver, quarantine
     merged = B.merge_batch_versions(store(spark, folder).read(CURRENT_TABLE), batches)
     out[("silver", "current_batches")] = current = written(spark, folder, merged, CURRENT_TABLE)
     out[("silver", "batch_context")] = written(spark, folder, B.batch_context(silver, current), "silver_batch_context")
@@ -97,7 +96,7 @@ def medallion_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     out[("gold", "hourly_metrics")] = written(spark, folder, U.hourly_metrics(silver), "gold_hourly_metrics")
     out[("gold", "contamination_risk")] = written(spark, folder, U.contamination_risk(silver),
                                                   "gold_contamination_risk")
-    out[("gold", "batch_analytics")] = written(spark, folder, B.batch_analytics(readings, current, as_of),
+    out[("gold", "batch_analytics")] = written(spark, folder, B.profiled_batches(silver, current, as_of),
                                                "gold_batch_analytics")
     out[("gold", "maintenance_schedule")] = written(spark, folder, E.maintenance_schedule(telemetry, as_of),
                                                     "gold_maintenance_schedule")

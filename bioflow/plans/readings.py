@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bioflow.functions.frames import as_of_literal
 from bioflow.operators import readings as R
 from bioflow.operators import rollups as U
 from bioflow.plans.common import DEFAULT_AS_OF, store, tables, written
 
 
+def silver_readings(spark: SparkSession, folder: str, raw: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """The written silver and quarantine tables; ``raw`` is freed of repeated readings once for both."""
+    distinct = written(spark, folder, R.distinct_readings(raw), "distinct_readings")
+    quarantine = written(spark, folder, R.rejected_rows(distinct), "silver_quarantine")
+    checked = R.kept_rows(distinct).withColumn("validation_timestamp", as_of_literal(as_of))
+    return written(spark, folder, checked, "silver_readings"), quarantine
+
+
 def validate_sensor_readings(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Silver readings table; rows failing a drop rule go to the quarantine table, not lost."""
-    raw = tables(spark, folder).sensor_readings
-    written(spark, folder, R.quarantine_readings(raw), "silver_quarantine")
-    return written(spark, folder, R.validate_sensor_readings(raw, as_of), "silver_readings")
+    return silver_readings(spark, folder, tables(spark, folder).sensor_readings, as_of)[0]
 
 
 def quarantine_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from bioflow.models import anomaly as M
 from bioflow.models import features as FE
 from bioflow.operators import rollups as U
 from bioflow.operators.readings import valid_readings
-from bioflow.plans import landing, models, records
+from bioflow.plans import landing, models, readings, records
 from bioflow.plans.common import store
 from bioflow.sources.ingest import land
 from bioflow.sources.schemas import SENSOR_READINGS
@@ -117,6 +117,31 @@ def test_landing_keeps_unparsable_text_apart(spark):
     assert len(texts) == 1 and "not-a-number" in texts[0]
 
 
+def test_validation_splits_the_readings(spark, sf_dir):
+    silver = readings.validate_sensor_readings(spark, sf_dir)
+    quarantine = store(spark, sf_dir).read("silver_quarantine")
+    ids = silver.select("reading_id").unionAll(quarantine.select("reading_id"))
+    raw = PlantTables(spark, sf_dir).sensor_readings.select("reading_id").distinct()
+    assert ids.count() == raw.count() == ids.intersect(raw).count() and not quarantine.isEmpty()
+
+
+def test_a_saved_model_scores_other_tables(spark, sf_dir, odd_dir):
+    model = models.anomaly_model(spark, sf_dir)
+    alerts = models.anomaly_detection_job(spark, odd_dir, trained_on=sf_dir)
+    assert {r["model_version"] for r in alerts.select("model_version").distinct().collect()} == {model.version}
+    assert not models.score_anomalies(spark, odd_dir, trained_on=sf_dir).isEmpty()
+    assert store(spark, odd_dir).latest(M.MODEL_NAME) is None
+
+
+def test_feature_ranking_orders_mean_shares(spark):
+    # Made-up z-scores: the shares of a are 3/4 and 1/2, those of b 1/4 and 1/2.
+    z = spark.createDataFrame([("R", 1, 3.0, -1.0), ("R", 2, -2.0, 2.0), ("R", 3, None, None)],
+                              "bioreactor_id string, window_start int, a_z double, b_z double")
+    ranking = M.feature_ranking(M.risk_factors(z, ("a", "b"))).collect()
+    assert {r["feature"]: (r["mean_share"], r["window_count"], r["importance_rank"]) for r in ranking} == {
+        "a": (0.625, 2, 1), "b": (0.375, 2, 2)}
+
+
 def test_signature_rows_append_once(spark, sf_dir):
     rows = records.sign_records(spark, sf_dir)
     records.sign_records(spark, sf_dir)
