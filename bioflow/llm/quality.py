@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,22 @@ def _few_letters(text: bytes, n: int) -> bool:
     return 2 * (_count(text, _LETTERS) + _count(text, bytes(range(0x80, 0x100)))) < len(text) - _count(text, _SPACES)
 
 
+@lru_cache
+def _letter_kinds() -> np.ndarray:
+    """Per code point: 2 for a capital, 1 for another letter, else 0."""
+    characters = np.arange(0x110000, dtype=np.uint32).view("U1")
+    return np.char.isalpha(characters).astype(np.uint8) + np.char.isupper(characters)
+
+
+def _shouting(text: bytes, n: int) -> bool:
+    """Over half of the letters are capitals; letters of scripts without capitals count as small ones."""
+    if text.isascii():
+        return 2 * _count(text, _UPPER) > _count(text, _LETTERS)
+    points = np.frombuffer(text.decode("utf-8", "surrogatepass").encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    _, small, capital = np.bincount(_letter_kinds()[points], minlength=3)[:3]
+    return bool(capital > small)
+
+
 def _word_runs(text: bytes, n: int) -> bool:
     words = text.split()
     return 5 * sum(map(bytes.__eq__, words, words[1:])) > n
@@ -73,7 +90,7 @@ def _word_runs(text: bytes, n: int) -> bool:
 #: Limits are wide: ordinary prose of any length and in any script stays far inside them.
 RULES = (
     Rule("symbols", lambda text, n: 10 * _count(text, SYMBOLS) > n),
-    Rule("shouting", lambda text, n: 2 * _count(text, _UPPER) > _count(text, _LETTERS) > 0),
+    Rule("shouting", _shouting),
     Rule("exclamations", lambda text, n: 5 * _count(text, b"!") > n),
     Rule("few letters", _few_letters),
     Rule("repeated lines", lambda text, n: 10 * duplicate_lines(text) > 6 * (text.count(b"\n") + 1)),

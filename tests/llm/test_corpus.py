@@ -170,6 +170,17 @@ def test_quality_verdicts(spark):
     assert [r["doc_id"] for r in quality.keep_good(frame).collect()] == [0]
 
 
+def test_capitals_are_compared_with_letters_of_every_script():
+    # Invented sentences: clean ones whose only Latin letters are an acronym, then the first two in capitals.
+    clean = ["Вчера представители NATO встретились в городе и долго говорили о погоде, книгах и новых дорогах между сёлами.",
+             "Οι εκπρόσωποι του NATO μίλησαν χθες για τον καιρό και τα βιβλία.",
+             "تحدث ممثلو NATO أمس عن الطقس والكتب والطرق الجديدة بين القرى.", "어제 NATO 대표들은 날씨와 책에 대해 이야기했다."]
+    shouting = next(rule for rule in quality.RULES if rule.name == "shouting")
+    verdicts = [shouting.rejects(text.encode(), len(text.split())) for text in [*clean, clean[0].upper(), clean[1].upper()]]
+    assert verdicts == [False] * 4 + [True] * 2
+    assert quality.judge([clean[0] + " Потом все разошлись по домам."], quality.RULES)["kept"].tolist() == [True]
+
+
 def test_licenses(spark):
     texts = ["Released UNDER the MIT-License. Under the mit license!", "apache license, version 2.0", "under the mit",
              "This is licensed under the terms of the GNU General Public License, either version 3 or later",
