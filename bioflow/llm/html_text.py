@@ -31,22 +31,67 @@ _FURNITURE = frozenset("nav aside footer form menu dialog head fieldset".split()
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose end tag may be missing: the next block ends them.
 _OPEN_ENDED = frozenset("p li dt dd td th tr option".split())
-_NAMED = re.compile(
-    r"(?:\b|_)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|sidebar|side-bar|"
-    r"widget|menu|nav\w*|breadcrumbs?|toolbar|pagination|footer|masthead|comments?|disqus|replies|share|sharing|social|"
-    r"related|recommended|newsletter|subscribe|login|search)(?:\b|_)", re.I)
-_NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_HIDING = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+#: Texts of other people or about the site; unlike a form or a menu, these never stand around a page's main text.
+_APART = frozenset("nav aside footer header dialog".split())
+_APART_WORDS = frozenset("ad ads advert adverts advertisement advertisements advertising sponsor sponsors sponsored promo promos "
+                         "promotion promotions cookie cookies consent footer comment comments disqus replies breadcrumb "
+                         "breadcrumbs pagination share sharing social related recommended newsletter subscribe".split())
+_FURNITURE_WORDS = _APART_WORDS | frozenset(
+    "banner popup modal sidebar widget widgets menu nav navbar navigation toolbar masthead login search".split())
+#: Words that make furniture only beside one of those, as in ``cookie-notice``.
+_PLAIN_WORDS = frozenset("alert area articles bar block bottom box button buttons container content form icons inner left links "
+                         "list main media notice outer panel posts primary right secondary section side site stories thread top "
+                         "wrap wrapper".split())
+_ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NAME_PARTS = re.compile(r"[\s_-]+")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+def _furniture(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element looks like furniture, and whether it is of a kind that stands apart from the main text.
+
+    A class or id counts if it is made of furniture words only: ``share-buttons`` does, ``market-share`` and
+    ``has-sidebar`` do not.  The id of a heading repeats its text, so it says nothing.
+    """
+    if name in _FURNITURE or name == "header" and not in_article:
+        return True, name in _APART
+    found = apart = False
+    if attributes and not attributes.isspace():
+        values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+        found = ("hidden" in values or values.get("aria-hidden", "").lower() == "true"
+                 or "display:none" in "".join(values.get("style", "").lower().split()))
+        names = values.get("class", "").split() + [values.get("role", ""), values.get("aria-label", "")]
+        for token in names if name in _HEADINGS else [*names, values.get("id", "")]:
+            parts = set(_NAME_PARTS.split(token.lower().strip()))
+            if parts & _FURNITURE_WORDS and parts <= _FURNITURE_WORDS | _PLAIN_WORDS:
+                found, apart = True, apart or not parts.isdisjoint(_APART_WORDS)
+    return found, apart
 
 
 def lines_of(html: str) -> list[tuple[str, int, bool]]:
-    """Every block's text, its length outside links, and whether it lies in an article element."""
+    """Every block's text, its length outside links, and whether it lies in an article element.
+
+    Furniture is left out, but never an element that holds the article or most of the page's text: of such an
+    element only the furniture inside it goes.
+    """
     html = _DROPPED.sub(" ", html)
+    spared: set[int] = set()
+    while True:
+        lines, around = _read(html, spared)
+        if around is None:
+            return lines
+        spared.add(around)
+
+
+def _read(html: str, spared: set[int]) -> tuple[list[tuple[str, int, bool]], int | None]:
+    """Lines without furniture, and the place of a left-out element that holds the main text, if there is one."""
     lines: list[tuple[str, int, bool]] = []
     words: list[str] = []
     linked = 0
     skipped, depth = "", 0  # the furniture element that is being skipped, and how many of its name are open
-    article = link = 0
+    article = link = outer = 0
+    left_out: list[list[int]] = []  # place, whether it stands apart, length of its text and of that in article elements
+    total = marked = 0
 
     def close_line() -> None:
         nonlocal linked
@@ -57,8 +102,17 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
         linked = 0
 
     def add(text: str) -> None:
-        nonlocal linked
-        if not skipped and text:
+        nonlocal linked, total, marked
+        if not text:
+            return
+        if not link:
+            size = len(text.strip())
+            total += size
+            marked += size if article else 0
+            if skipped:
+                left_out[-1][2] += size
+                left_out[-1][3] += size if article else 0
+        if not skipped:
             words.append(text)
             if link:
                 linked += len(unescape(text).strip())
@@ -73,9 +127,14 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
                 depth += -1 if ends else 0 if name in _OPEN_ENDED else 1
             if depth == 0 or skipped in _OPEN_ENDED and name in _BLOCKS:
                 open_ended, skipped = skipped in _OPEN_ENDED and depth > 0, ""
+                article, link = outer, 0
                 if not open_ended:
                     continue
             else:
+                if name in ("article", "main"):
+                    article = max(outer, article + (-1 if ends else 1))
+                elif name == "a":
+                    link = 0 if ends else 1
                 continue
         if name in _BLOCKS:
             close_line()
@@ -85,13 +144,20 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
             article = max(0, article + (-1 if ends else 1))
         elif name == "a":
             link = 0 if ends else 1
-        if not ends and name not in _VOID and name not in ("html", "body", "article", "main"):
-            named = any(_NAMED.search(m[1]) for m in _NAMES.finditer(rest))
-            if name in _FURNITURE or name == "header" and not article or named or _HIDING.search(rest):
-                skipped, depth = name, 1
+        if not ends and name not in _VOID and name not in ("html", "body", "article", "main") and tag.start() not in spared:
+            found, apart = _furniture(name, rest, article > 0)
+            if found:
+                skipped, depth, outer = name, 1, article
+                left_out.append([tag.start(), apart, 0, 0])
     add(html[at:])
+    skipped = ""
     close_line()
-    return lines
+    own = total - sum(size for _, apart, size, _ in left_out if apart)
+    for place, apart, size, inside in left_out:
+        most, article_inside = 2 * size > own + apart * size, 2 * inside > marked
+        if most and (article_inside or not marked) if apart else most or article_inside:
+            return lines, place
+    return lines, None
 
 
 def main_text(html: str | None) -> str:

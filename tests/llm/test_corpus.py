@@ -272,6 +272,19 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("<p>") == ""
 
 
+def test_page_furniture_is_told_by_whole_names():
+    text = "A sentence of the article that is long enough to count as text."
+    parts = (f"<h1>Head</h1><section id='related-work'><p>Earlier. {text}</p></section><h2 id='market-share'>Shares</h2>"
+             f"<div id='search-methods'><p>{text}</p></div><h2 id='search'>Search</h2><p class='overflow hidden'>{text}</p>")
+    expected = f"Head\n\nEarlier. {text}\n\nShares\n\n{text}\n\nSearch\n\n{text}"
+    other = "<div class='share-buttons'>Tell your friends</div><div id='comments'><p>Nice!</p></div>"
+    for around in ("page has-sidebar", "sidebar", "menu"):
+        assert html_text.main_text(f"<div class='{around}'><article>{parts}{other}</article></div>") == expected
+    for start, end in (("<form>", "</form>"), ("<div class='widget'><div class=menu>", "</div></div>")):
+        assert html_text.main_text(f"{start}<p>{text}</p><p>{text}</p>{other}{end}") == f"{text}\n\n{text}"
+    assert html_text.main_text(f"<article><p>Short.</p></article><div class=ad>{text}</div><footer>{text}</footer>") == "Short."
+
+
 OPERATORS = {
     "near duplicates": near_duplicates.near_duplicates,
     "one of each group": near_duplicates.keep_one,
