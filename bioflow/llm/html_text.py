@@ -1,9 +1,9 @@
 """Main text of web pages by line-block distribution.
 
 Mark-up is stripped so that every block of a page is one line.  The sums of
-text lengths over sliding windows of lines surge where the article begins and
-dive where it ends; the text between is kept.  Links have no length, nor has a line
-that is mostly links, and menus, forms and other furniture are skipped.  Where a page marks its article, only lines of
+text lengths over sliding windows of lines surge in the article and dive to nothing
+before and after it; all between is kept, short lines and lines of links
+included.  Links have no length, and menus, forms and other furniture are skipped.  Where a page marks its article, only lines of
 that element count, and there any text at all makes a surge.
 """
 
@@ -43,6 +43,7 @@ _PLAIN_WORDS = frozenset("alert area articles bar block bottom box button button
                          "list main media notice outer panel posts primary right secondary section side site stories thread top "
                          "wrap wrapper".split())
 _ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_WORD = re.compile(r"\w+")
 _NAME_PARTS = re.compile(r"[\s_-]+")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -87,22 +88,23 @@ def _read(html: str, spared: set[int]) -> tuple[list[tuple[str, int, bool]], int
     """Lines without furniture, and the place of a left-out element that holds the main text, if there is one."""
     lines: list[tuple[str, int, bool]] = []
     words: list[str] = []
-    linked = 0
+    unlinked: list[str] = []
     skipped, depth = "", 0  # the furniture element that is being skipped, and how many of its name are open
     article = link = outer = 0
     left_out: list[list[int]] = []  # place, whether it stands apart, length of its text and of that in article elements
     total = marked = 0
 
     def close_line() -> None:
-        nonlocal linked
         text = " ".join(unescape("".join(words)).split())
         if text:
-            lines.append((text, len(text) - linked if 2 * linked < len(text) else 0, article > 0))
+            # Beside links only letters and digits count: the signs between the entries of a menu are no text.
+            own = len(text) if len(unlinked) == len(words) else sum(map(len, _WORD.findall(unescape(" ".join(unlinked)))))
+            lines.append((text, own, article > 0))
         words.clear()
-        linked = 0
+        unlinked.clear()
 
     def add(text: str) -> None:
-        nonlocal linked, total, marked
+        nonlocal total, marked
         if not text:
             return
         if not link:
@@ -114,8 +116,8 @@ def _read(html: str, spared: set[int]) -> tuple[list[tuple[str, int, bool]], int
                 left_out[-1][3] += size if article else 0
         if not skipped:
             words.append(text)
-            if link:
-                linked += len(unescape(text).strip())
+            if not link:
+                unlinked.append(text)
 
     at = 0
     for tag in _TAG.finditer(html):
@@ -140,6 +142,7 @@ def _read(html: str, spared: set[int]) -> tuple[list[tuple[str, int, bool]], int
             close_line()
         elif name == "br":
             words.append(" ")
+            unlinked.append(" ")
         if name in ("article", "main"):
             article = max(0, article + (-1 if ends else 1))
         elif name == "a":
@@ -164,19 +167,17 @@ def main_text(html: str | None) -> str:
     """The article's blocks, joined by an empty line; empty if the page has none."""
     lines = lines_of(html or "")
     marked = any(inside for _, _, inside in lines)
-    lengths = np.array([len(text) if inside else 0 if marked else plain for text, plain, inside in lines])
+    lengths = np.array([len(text) if inside else 0 if marked else own for text, own, inside in lines])
     if not lengths.any():
         return ""
     sums = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))[WINDOW - 1:]  # of each line and those after it
-    surge = 1 if marked else min(SURGE, int(sums.max()))
-    high = np.concatenate(([False], sums >= surge, [False]))
-    rises, dives = np.flatnonzero(~high[:-1] & high[1:]), np.flatnonzero(high[:-1] & ~high[1:])
-    spans = [(a, min(b + WINDOW - 1, len(lines)) if b < len(lines) else b) for a, b in zip(rises, dives)]
-    weight = [lengths[a:b].sum() for a, b in spans]
-    kept = np.zeros(len(lines), dtype=bool)
-    for (a, b), w in zip(spans, weight):
-        kept[a:b] |= marked or 4 * w >= max(weight)
-    return "\n\n".join(text for (text, _, _), length, keep in zip(lines, lengths, kept) if keep and length)
+    high = np.flatnonzero(sums >= (1 if marked else min(SURGE, sums.max())))
+    silent = np.flatnonzero(sums == 0)
+    before, after = silent[silent < high[0]], silent[silent > high[-1]]
+    start, end = before[-1] + WINDOW if len(before) else 0, after[0] if len(after) else len(lines)
+    with_text = start + np.flatnonzero(lengths[start:end])
+    kept = range(with_text[0], with_text[-1] + 1)
+    return "\n\n".join(lines[i][0] for i in kept if lengths[i] or not marked)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -285,6 +285,18 @@ def test_page_furniture_is_told_by_whole_names():
     assert html_text.main_text(f"<article><p>Short.</p></article><div class=ad>{text}</div><footer>{text}</footer>") == "Short."
 
 
+def test_page_text_is_whole_between_its_ends():
+    long = "A sentence of the article that is long enough to count as text. " * 20
+    items = [f"List item {i}" for i in range(10)]
+    blocks = ["Title", "By A. Writer", "12 May", "4 minutes", long.strip(), *items, "A short paragraph.", *items,
+              "See the whole report of last year", "All of this is a link", long.strip(), *items]
+    linked = {"See the whole report of last year": "See <a href=x>the whole report of last year</a>",
+              "All of this is a link": "<a href=y>All of this is a link</a>"}
+    menu = "".join(f"<div><a href=x>Menu {i}</a> | <a href=y>More {i}</a></div>" for i in range(5))
+    body = "".join(f"<p>{linked.get(block, block)}</p>" for block in blocks)
+    assert html_text.main_text(f"{menu}<div>{body}</div>{menu}<p>Imprint</p>").split("\n\n") == blocks
+
+
 OPERATORS = {
     "near duplicates": near_duplicates.near_duplicates,
     "one of each group": near_duplicates.keep_one,
