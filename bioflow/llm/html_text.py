@@ -3,8 +3,9 @@
 Mark-up is stripped so that every block of a page is one line.  The sums of
 text lengths over sliding windows of lines surge in the article and dive to nothing
 before and after it; all between is kept, short lines and lines of links
-included.  Links have no length, and menus, forms and other furniture are skipped.  Where a page marks its article, only lines of
-that element count, and there any text at all makes a surge.
+included.  Links have no length, and menus, forms and other furniture are skipped.
+Where a page marks an article, any text in that element makes a surge, and if it
+holds most of the text found, it settles which doubtful lines around it belong to it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 WINDOW = 3
-#: Characters in a window that make a surge on pages that do not mark their article.
+#: Characters in a window that make a surge outside article elements.
 SURGE = 80
 
 _HIDDEN = "script|style|noscript|template|textarea|title|iframe|svg|math|object|select|button|canvas|video|audio"
@@ -166,18 +167,24 @@ def _read(html: str, spared: set[int]) -> tuple[list[tuple[str, int, bool]], int
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by an empty line; empty if the page has none."""
     lines = lines_of(html or "")
-    marked = any(inside for _, _, inside in lines)
-    lengths = np.array([len(text) if inside else 0 if marked else own for text, own, inside in lines])
+    inside = np.array([in_article for _, _, in_article in lines], dtype=bool)
+    lengths = np.array([len(text) if in_article else own for text, own, in_article in lines], dtype=np.int64)
     if not lengths.any():
         return ""
-    sums = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))[WINDOW - 1:]  # of each line and those after it
-    high = np.flatnonzero(sums >= (1 if marked else min(SURGE, sums.max())))
+    weights = np.where(inside, SURGE * lengths, lengths)
+    sums = np.convolve(weights, np.ones(WINDOW, dtype=np.int64))[WINDOW - 1:]  # of each line and those after it
+    high = np.flatnonzero(sums >= min(SURGE, sums.max()))
     silent = np.flatnonzero(sums == 0)
     before, after = silent[silent < high[0]], silent[silent > high[-1]]
     start, end = before[-1] + WINDOW if len(before) else 0, after[0] if len(after) else len(lines)
-    with_text = start + np.flatnonzero(lengths[start:end])
-    kept = range(with_text[0], with_text[-1] + 1)
-    return "\n\n".join(lines[i][0] for i in kept if lengths[i] or not marked)
+    kept = np.arange(start, end)
+    sure = lengths[kept] > 0
+    if 2 * lengths[kept][inside[kept]].sum() > lengths[kept].sum():
+        # The element holds most of the text: outside it, links are a menu, and short lines at the ends are no part.
+        kept = kept[sure]
+        sure = inside[kept] | (lengths[kept] >= SURGE)
+    ends = np.flatnonzero(sure)
+    return "\n\n".join(lines[i][0] for i in kept[ends[0]:ends[-1] + 1])
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -297,6 +297,17 @@ def test_page_text_is_whole_between_its_ends():
     assert html_text.main_text(f"{menu}<div>{body}</div>{menu}<p>Imprint</p>").split("\n\n") == blocks
 
 
+def test_page_text_outside_the_article_element():
+    long = "A sentence of the article that is long enough to count as text. " * 3
+    body = [f"{i}. {long}".strip() for i in range(6)]
+    page = "<div>" + "".join(f"<p>{text}</p>" for text in body) + "</div><article><a href=x>Read this next</a></article>"
+    assert html_text.main_text(page).split("\n\n")[:6] == body
+    menu = "<div><a href=x>Home</a></div>" * 2
+    page = f"<div>Tuesday</div>{menu}<article><h1>Head</h1><p>{body[0]}</p><p>End.</p></article>{menu}<div>Imprint</div>"
+    assert html_text.main_text(page) == f"Head\n\n{body[0]}\n\nEnd."
+    assert html_text.main_text(page + f"<div><p>{body[1]}</p></div>").split("\n\n")[-1] == body[1]
+
+
 OPERATORS = {
     "near duplicates": near_duplicates.near_duplicates,
     "one of each group": near_duplicates.keep_one,
