@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from pkgutil import get_data
 
 import numpy as np
 import pyarrow as pa
@@ -29,26 +30,54 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Notices and opening terms of common licences, by label.
+def _any_of(*choices: str) -> str:
+    return " ".join(f"<<beginOptional>>{words}<<endOptional>>" for words in choices)
+
+
+def _full_text(label: str) -> Iterator[tuple[str, str]]:
+    """The terms with plain and with curly quotation marks, which are parts of words."""
+    text = get_data(__package__, f"license_texts/{label}.txt").decode()
+    yield label, text
+    yield label, re.sub(r'"([^"]*)"', r"“\1”", text).replace("'", "’")
+
+
+def _creative_commons(label: str, name: str, short: str) -> Iterator[tuple[str, str]]:
+    """Notices that name the licence in full or by its letters, with or without a version."""
+    under = f"under {_any_of('the terms of', 'a', 'the')} Creative Commons {name}"
+    yield label, f"{under} {_any_of('International', 'Unported', 'Generic', 'Public')} License"
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        yield label, f"{under} {version}"
+        yield label, f"licensed under {_any_of('a', 'the')} {_any_of('Creative Commons')} {short} {version}"
+
+
+_GPL = (f"under {_any_of('the terms of', 'the terms and conditions of')} the GNU General Public License {_any_of('GPL')} "
+        f"{_any_of('as published by the Free Software Foundation')} {_any_of('either')}")
+
+#: Standard notices and the whole terms of common licences, by label.
 TEMPLATES = (
-    ("mit", "<<beginOptional>>released<<endOptional>> under the MIT License"),
+    ("mit", f"under {_any_of('the terms of')} the MIT License"),
+    ("apache-2", f"Licensed under {_any_of('the terms of')} the Apache License, Version 2"),
+    ("gpl-3", f"{_GPL} version 3"),
+    ("gpl-2", f"{_GPL} version 2"),
+    ("gpl-3", "under the terms of version 3 of the GNU General Public License"),
+    ("gpl-2", "under the terms of version 2 of the GNU General Public License"),
+    ("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("mpl-2", "subject to the terms of the Mozilla Public License, version 2.0"),
+    ("cc-by-nc", f"licensed under {_any_of('a', 'the')} {_any_of('Creative Commons')} CC BY-NC"),
+    ("cc-by-sa", f"licensed under {_any_of('a', 'the')} {_any_of('Creative Commons')} CC BY-SA"),
+    *_creative_commons("cc-by-nc", "Attribution-NonCommercial", "BY-NC"),
+    *_creative_commons("cc-by-sa", "Attribution-ShareAlike", "BY-SA"),
+    *_creative_commons("cc-by", "Attribution", f"{_any_of('CC')} BY"),
+    ("all-rights-reserved", "All rights reserved"),
+    *(template for label in ("mit", "bsd", "apache-2", "gpl-2", "gpl-3", "mpl-2") for template in _full_text(label)),
+)
+
+#: Opening terms.  Without the rest of the wording, they may begin a changed licence or an excerpt.
+OPENINGS = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the <<var;max=3>>), to deal in the Software without restriction"),
-    ("apache-2", "Licensed under the Apache License, Version 2<<beginOptional>>.0<<endOptional>>"),
+            "associated documentation files (the <<var;max=3>>), to deal in the <<var;max=3>> without restriction"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("gpl-3", "licensed under the <<beginOptional>>terms of the<<endOptional>> GNU General Public License, "
-              "<<beginOptional>>either<<endOptional>> version 3"),
-    ("gpl-2", "licensed under the <<beginOptional>>terms of the<<endOptional>> GNU General Public License, "
-              "<<beginOptional>>either<<endOptional>> version 2"),
-    ("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>Creative Commons "
-                 "<<endOptional>>CC BY-NC"),
-    ("cc-by-sa", "licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>Creative Commons "
-                 "<<endOptional>>CC BY-SA"),
-    ("cc-by", "licensed under <<beginOptional>>a<<endOptional>> Creative Commons Attribution "
-              "<<var;max=1>> International License"),
-    ("all-rights-reserved", "All rights reserved"),
 )
 
 _MARK = re.compile(r"<<(beginOptional|endOptional|var;max=\d+)>>")
@@ -101,7 +130,7 @@ class Automaton:
     def accepts(self, words: np.ndarray) -> bool:
         """Whether a match begins at the first of ``words``."""
         states = self._reached({0})
-        for word in words.tolist():
+        for word in map(int, words):
             states = self._reached({s + 1 for s in states if self.steps[s][0] in (None, word)})
             if self.end in states:
                 return True
@@ -116,7 +145,8 @@ def _compiled(templates: tuple[tuple[str, str], ...]) -> list[tuple[str, Automat
     return [(label, m, np.array(sorted(m.first_words()), dtype=np.uint64)) for label, m in machines]
 
 
-def find(texts: Sequence[str | None], phrases: dict[str, str], templates: tuple[tuple[str, str], ...]) -> list[tuple]:
+def find(texts: Sequence[str | None], phrases: dict[str, str], templates: tuple[tuple[str, str], ...],
+         openings: tuple[tuple[str, str], ...] = OPENINGS) -> list[tuple]:
     """Per text: words, phrase places, first and last place, phrase labels, all labels, score."""
     out = []
     for _, raw in blocks(texts):
@@ -124,6 +154,7 @@ def find(texts: Sequence[str | None], phrases: dict[str, str], templates: tuple[
         h = block.hashes()
         base: list[set[str]] = [set() for _ in raw]
         more: list[set[str]] = [set() for _ in raw]
+        begun: list[set[str]] = [set() for _ in raw]
         places: list[list[int]] = [[] for _ in raw]
         for phrase, label in phrases.items():
             words = np.array(_hashes(phrase), dtype=np.uint64)
@@ -135,36 +166,42 @@ def find(texts: Sequence[str | None], phrases: dict[str, str], templates: tuple[
                 doc = int(block.doc[i])
                 base[doc].add(label)
                 places[doc].append(i - int(block.first[doc]))
-        for label, machine, first in _compiled(templates):
-            for i in np.flatnonzero(np.isin(h, first)).tolist():
-                doc = int(block.doc[i])
-                if label not in more[doc] and machine.accepts(h[i:min(int(block.first[doc + 1]), i + machine.end)]):
-                    more[doc].add(label)
-        for n, b, m, p in zip(np.diff(block.first).tolist(), base, more, places):
-            score = 1.0 if m else 0.5 if b else 0.0
+        for group, found in ((templates, more), (openings, begun)):
+            machines = _compiled(group)
+            if not machines:
+                continue
+            starts = np.flatnonzero(np.isin(h, np.concatenate([first for _, _, first in machines])))
+            for label, machine, first in machines:
+                for i in starts[np.isin(h[starts], first)].tolist():
+                    doc = int(block.doc[i])
+                    if label not in found[doc] and machine.accepts(h[i:min(int(block.first[doc + 1]), i + machine.end)]):
+                        found[doc].add(label)
+        for n, b, m, o, p in zip(np.diff(block.first).tolist(), base, more, begun, places):
+            score = 1.0 if m else 0.5 if b or o else 0.0
             out.append((n, len(p), min(p, default=None), max(p, default=None),
-                        ",".join(sorted(b)), ",".join(sorted(b | m)), score))
+                        ",".join(sorted(b)), ",".join(sorted(b | m | o)), score))
     return out
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES,
-         templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
+         templates: tuple[tuple[str, str], ...] = TEMPLATES,
+         openings: tuple[tuple[str, str], ...] = OPENINGS) -> DataFrame:
     """Licences named in every row of ``docs`` (doc_id, text).
 
     Returns doc_id, n_words, n_base (places of a phrase), first_word and
     last_word (where the first and last phrase begin, null without any),
-    base_labels (of phrases), labels (of phrases and templates, sorted and
-    joined by commas) and score: 1 if a template accepts, 0.5 if only phrases
-    occur, else 0.  A null text is an empty one.  Rows are scanned one by one,
+    base_labels (of phrases), labels (of phrases, templates and openings, sorted
+    and joined by commas) and score: 1 if a template accepts, 0.5 if only
+    phrases or openings occur, else 0.  A null text is an empty one.  Rows are scanned one by one,
     so null ids, repeated rows, other columns and empty tables need no care.
     """
-    _compiled(templates)  # reports faulty templates before the job starts
+    _compiled(templates), _compiled(openings)  # reports faulty templates before the job starts
     names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
     types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = zip(*find(batch.column(1).to_pylist(), phrases, templates))
+            columns = zip(*find(batch.column(1).to_pylist(), phrases, templates, openings))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))], ["doc_id", *names])
 

@@ -193,6 +193,54 @@ def test_licenses(spark):
     assert found[2]["first_word"] is None and found[7]["n_base"] == 0
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the “Software”), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED “AS IS”, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def license_found(text: str) -> tuple[str, float]:
+    return licenses.find([text], licenses.PHRASES, licenses.TEMPLATES)[0][5:]
+
+
+def test_standard_license_notices():
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+           "License as published by the Free Software Foundation, either version 3 of the License, or any later version.")
+    assert license_found(gpl) == ("gpl-3", 1.0) and license_found(gpl.replace("3", "2")) == ("gpl-2", 1.0)
+    assert license_found(gpl.replace("General", "Lesser General")) == ("", 0.0)
+    for name, label in (("", "cc-by"), ("-ShareAlike", "cc-by-sa"), ("-NonCommercial", "cc-by-nc")):
+        for version in ("4.0 International ", "3.0 Unported ", "3.0 United States ", ""):
+            work = f"This work is licensed under a Creative Commons Attribution{name} {version}License."
+            assert license_found(work) == (label, 1.0)
+    assert license_found("Text under a Creative Commons Attribution-NoDerivatives 4.0 International License.") == ("", 0.0)
+
+
+def test_whole_license_wording():
+    assert license_found(MIT) == license_found(MIT.replace("“", '"').replace("”", '"')) == ("mit", 1.0)
+    # Conditions made up for the test: a changed licence only begins like the known one.
+    for old, new in (("copies of the Software, and", "copies of the Software at home, and"),
+                     ("portions of the Software.", "portions of the Software. It must not be used on Sundays.")):
+        assert license_found(MIT.replace(old, new)) == ("mit", 0.5)
+
+
+@pytest.mark.parametrize("file, label", [("GPL-3", "gpl-3"), ("GPL-2", "gpl-2"), ("Apache-2.0", "apache-2"), ("BSD", "bsd"),
+                                         ("MPL-2.0", "mpl-2"), ("LGPL-3", None), ("GPL-1", None), ("MPL-1.1", None)])
+def test_published_license_texts(file, label):
+    path = f"/usr/share/common-licenses/{file}"
+    if not os.path.exists(path):
+        pytest.skip("no published licence texts on this machine")
+    with open(path, encoding="utf-8") as text:
+        labels, score = license_found(text.read())
+    assert set(labels.split(",")) - {"all-rights-reserved", ""} == ({label} if label else set()) and (score == 1 or not label)
+
+
 def test_license_templates_are_checked():
     for template in ("<<beginOptional>>all<<endOptional>>", "<<beginOptional>>open", "<<var;max=2>> rights"):
         with pytest.raises(ValueError):
