@@ -8,11 +8,13 @@ schema, with their source text, in a separate bad-record sink.
 
 from __future__ import annotations
 
-import json
+from collections import Counter, defaultdict
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQueryListener
 
 from bioflow.functions.frames import as_of_literal
 from bioflow.functions.rules import is_blank
@@ -53,6 +55,27 @@ def with_ingest_date(df: DataFrame, time_col: str = "sensor_timestamp") -> DataF
     return df.withColumn("ingest_date", F.to_date(time_col))
 
 
+class _Totals(StreamingQueryListener):
+    """Adds up the counts of each micro-batch of a query as it ends, so that none is held."""
+
+    def __init__(self):
+        self.counts = Counter()
+        self.ended: dict[str, Event] = defaultdict(Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        run, progress = str(event.progress.runId), event.progress
+        self.counts[run, "batches"] += 1
+        self.counts[run, "input_rows"] += progress.numInputRows or 0
+        self.counts[run, "rows_dropped_by_watermark"] += sum(
+            operator.numRowsDroppedByWatermark or 0 for operator in progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
 def run_available(df: DataFrame, sink: str, checkpoint: str, partition_by: list[str] | None = None) -> dict:
     """Append everything currently available to a Parquet sink, then stop.
 
@@ -62,21 +85,16 @@ def run_available(df: DataFrame, sink: str, checkpoint: str, partition_by: list[
               .trigger(availableNow=True))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    # The report sums over all micro-batches, so the query must remember them all, not just the newest.
-    df.sparkSession.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1_000_000)
-    query = writer.start(sink)
-    query.awaitTermination()
-    progress = [_as_dict(p) for p in query.recentProgress]
-    dropped = sum(int(op.get("numRowsDroppedByWatermark") or 0)
-                  for p in progress for op in p.get("stateOperators") or [])
-    rows = sum(int(p.get("numInputRows") or 0) for p in progress)
-    return {"batches": len(progress), "input_rows": rows, "rows_dropped_by_watermark": dropped}
-
-
-def _as_dict(progress) -> dict:
-    if isinstance(progress, dict):
-        return progress
-    return json.loads(progress.json)
+    totals = _Totals()
+    df.sparkSession.streams.addListener(totals)
+    try:
+        query = writer.start(sink)
+        query.awaitTermination()
+        totals.ended[str(query.runId)].wait(timeout=60)
+        return {name: totals.counts[str(query.runId), name]
+                for name in ("batches", "input_rows", "rows_dropped_by_watermark")}
+    finally:
+        df.sparkSession.streams.removeListener(totals)
 
 
 def land(spark: SparkSession, source: str, schema: T.StructType, bronze: str, checkpoint: str,

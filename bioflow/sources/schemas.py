@@ -96,6 +96,18 @@ SESSION_ACTIONS = _schema(
     ("performed_by", _S), ("seq", _L), ("action_time", _TS),
 )
 
+PROBE_READINGS = _schema(
+    ("probe_reading_id", _L), ("sensor_timestamp", _TS), ("bioreactor_id", _S), ("probe_id", _S), ("parameter", _S),
+    ("value", _D), ("ingested_at", _TS),
+)
+
+PROBE_CALIBRATIONS = _schema(
+    ("calibration_id", _L), ("probe_id", _S), ("calibrated_at", _TS), ("reference_value", _D), ("measured_value", _D),
+    ("tolerance", _D), ("adjusted", _B), ("performed_by", _S),
+)
+
+DEVICE_MESSAGES = _schema(("message_id", _L), ("received_at", _TS), ("payload", _S))
+
 TABLES: dict[str, T.StructType] = {
     "sensor_readings": SENSOR_READINGS,
     "equipment_readings": EQUIPMENT_READINGS,
@@ -109,6 +121,9 @@ TABLES: dict[str, T.StructType] = {
     "alerts": ALERTS,
     "audit_log": AUDIT_LOG,
     "session_actions": SESSION_ACTIONS,
+    "probe_readings": PROBE_READINGS,
+    "probe_calibrations": PROBE_CALIBRATIONS,
+    "device_messages": DEVICE_MESSAGES,
 }
 
 READING_VALUES = [
