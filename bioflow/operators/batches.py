@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,22 +78,22 @@ def run_segments(current: DataFrame) -> DataFrame:
 def attribute_times(events: DataFrame, time_col: str, current: DataFrame) -> DataFrame:
     """Add ``batch_id`` and ``batch_start`` of the batch running at ``time_col`` on the reactor.
 
-    Segments with an end are joined on reactor and UTC day, so a reactor with a
-    large share of the readings spreads over as many tasks as it has days.  A
-    reactor has at most one segment without end, which needs no days: it holds
-    however much later a reading comes.
+    One join on reactor and UTC day, so a reactor with a large share of the
+    readings spreads over as many tasks as it has days.  A segment without end
+    has a row for each day up to the last day that matters, the later of today
+    and the last start or end of a batch; events after that day look there.
     """
     segments = run_segments(current)
-    days = segments.where(F.col("seg_end").isNotNull()).withColumn(
-        "day", F.explode(F.sequence(F.to_date("seg_start"), F.to_date("seg_end"))))
-    e = events.withColumn("_day", F.to_date(time_col)).alias("e")
-    s, o = days.alias("s"), segments.where(F.col("seg_end").isNull()).alias("o")
+    known = current.agg(F.max(F.to_date(F.greatest("start_date", "end_date")))).first()[0]
+    last_day = F.lit(max(filter(None, (known, date.today()))))
+    first = F.to_date("seg_start")
+    until = F.coalesce(F.to_date("seg_end"), F.greatest(last_day, first))
+    days = segments.withColumn("day", F.explode(F.sequence(first, until))).alias("s")
+    e = events.withColumn("_day", F.least(F.to_date(time_col), last_day)).alias("e")
     time = F.col(f"e.{time_col}")
-    joined = (e.join(s, (F.col("e.bioreactor_id") == F.col("s.bioreactor_id")) & (F.col("e._day") == F.col("s.day"))
-                     & (time >= F.col("s.seg_start")) & (time < F.col("s.seg_end")), "left")
-              .join(o, (F.col("e.bioreactor_id") == F.col("o.bioreactor_id")) & (time >= F.col("o.seg_start")), "left"))
-    return joined.select("e.*", F.coalesce("s.batch_id", "o.batch_id").alias("batch_id"),
-                         F.coalesce("s.start_date", "o.start_date").alias("batch_start")).drop("_day")
+    joined = e.join(days, (F.col("e.bioreactor_id") == F.col("s.bioreactor_id")) & (F.col("e._day") == F.col("s.day"))
+                    & (time >= F.col("s.seg_start")) & (F.col("s.seg_end").isNull() | (time < F.col("s.seg_end"))), "left")
+    return joined.select("e.*", "s.batch_id", F.col("s.start_date").alias("batch_start")).drop("_day")
 
 
 def attributed_readings(readings: DataFrame, batches: DataFrame) -> DataFrame:

@@ -63,8 +63,7 @@ def contract_violations(readings: DataFrame, batches: DataFrame, audit_log: Data
     r = _explode(distinct_readings(readings), "sensor_readings", F.col("reading_id"),
                  [_range(c, lo, hi) for c, lo, hi in READING_RANGES])
     cur = current_batches(batches)
-    bad_severity = F.filter(F.col("deviations"), lambda d: d["severity"].isNull() | ~d["severity"].isin(
-        *DEVIATION_SEVERITIES))
+    bad_severity = F.filter(F.col("deviations"), lambda d: ~d["severity"].isin(*DEVIATION_SEVERITIES))
     first_bad = F.get(F.transform(bad_severity, lambda d: d["severity"]), 0)
     b_checks = ([_required(c) for c in BATCH_REQUIRED]
                 + [_enum("status", BATCH_STATUSES), _enum("product_type", PRODUCT_TYPES)]

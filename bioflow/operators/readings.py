@@ -28,20 +28,28 @@ def with_spec_flags(df: DataFrame) -> DataFrame:
     return df.withColumns(spec_flag_columns(PROCESS_SPEC))
 
 
-def kept_rows(distinct: DataFrame) -> DataFrame:
-    """Those of the distinct readings that pass the three drop rules, with the process-spec flags."""
-    return with_spec_flags(distinct.where(passes_drop_rules(DROP_RULES)))
+def checked_readings(readings: DataFrame, as_of=None) -> DataFrame:
+    """Every distinct reading with the names of the drop rules it fails, its process-spec flags and its UTC date.
+
+    ``valid_rows`` and ``rejected_rows`` are the two parts of this table.
+    """
+    checked = with_spec_flags(distinct_readings(readings)).withColumns({
+        "validation_timestamp": as_of_literal(as_of), "failed_rules": failed_rule_names(DROP_RULES)})
+    return checked.withColumn("valid", F.size("failed_rules") == 0).withColumn("event_date", F.to_date("sensor_timestamp"))
+
+
+def valid_rows(checked: DataFrame) -> DataFrame:
+    return checked.where("valid").drop("failed_rules", "valid", "event_date")
 
 
-def rejected_rows(distinct: DataFrame) -> DataFrame:
-    """Those of the distinct readings that fail a drop rule, with the failed rule names in rule order."""
-    rejected = distinct.select("reading_id", "sensor_timestamp", "bioreactor_id", "temperature", "ph",
-                               "dissolved_oxygen").where(~passes_drop_rules(DROP_RULES))
-    return rejected.withColumn("failed_rules", failed_rule_names(DROP_RULES))
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    return checked.where("not valid").select("reading_id", "sensor_timestamp", "bioreactor_id", "temperature", "ph",
+                                             "dissolved_oxygen", "failed_rules")
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
-    return kept_rows(distinct_readings(readings))
+    """The distinct readings that pass the three drop rules, with the process-spec flags."""
+    return with_spec_flags(distinct_readings(readings).where(passes_drop_rules(DROP_RULES)))
 
 
 def validate_sensor_readings(readings: DataFrame, as_of=None) -> DataFrame:
@@ -57,7 +65,7 @@ def spec_flags(readings: DataFrame) -> DataFrame:
 
 
 def quarantine_readings(readings: DataFrame) -> DataFrame:
-    return rejected_rows(distinct_readings(readings))
+    return rejected_rows(checked_readings(readings))
 
 
 def rule_failure_counts(quarantine: DataFrame) -> DataFrame:

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bioflow.operators import alerts as A
+from bioflow.operators import intervals as I
 from bioflow.plans.common import DEFAULT_AS_OF, tables
 
 
+def alert_context(spark: SparkSession, folder: str, max_age_minutes: float = 60.0) -> DataFrame:
+    """Each alert with the state of its reactor just before it."""
+    t = tables(spark, folder)
+    return I.alert_context(t.alerts, t.sensor_readings, max_age_minutes)
+
+
 def risk_bands(spark: SparkSession, folder: str) -> DataFrame:
     return A.risk_bands(tables(spark, folder).alerts)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bioflow.session import lake_root
 from bioflow.sources.store import TableStore
@@ -23,12 +24,20 @@ def store(spark: SparkSession, folder: str) -> TableStore:
     return TableStore(spark, lake_root(spark, folder))
 
 
-def written(spark: SparkSession, folder: str, df: DataFrame, name: str,
-            partition_by: list[str] | None = None, meta: dict | None = None) -> DataFrame:
+def written(spark: SparkSession, folder: str, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of layer table ``name`` and continue from the written copy.
 
     Reading back the committed files cuts the lineage, so a lost executor
-    recomputes nothing upstream of the layer.
+    recomputes nothing upstream of the layer.  Rows of a partition are brought
+    together before they are written, in as many files as their size asks for.
     """
-    path = store(spark, folder).write(df, name, partition_by=partition_by, meta=meta)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    path = store(spark, folder).write(df, name, partition_by=partition_by)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def written_by_date(spark: SparkSession, folder: str, df: DataFrame, name: str, time_col: str) -> DataFrame:
+    """As ``written``, with a folder for each UTC date of ``time_col`` (``event_date``), which is not returned."""
+    dated = df.withColumn("event_date", F.to_date(time_col))
+    return written(spark, folder, dated, name, ["event_date"]).drop("event_date")

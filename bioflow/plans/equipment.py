@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bioflow.operators import equipment as E
-from bioflow.plans.common import DEFAULT_AS_OF, tables, written
+from bioflow.plans.common import DEFAULT_AS_OF, tables, written, written_by_date
 
 
 def equipment_health(spark: SparkSession, folder: str) -> DataFrame:
     """Silver equipment table."""
-    return written(spark, folder, E.equipment_health(tables(spark, folder).equipment_readings),
-                   "silver_equipment_health")
+    return written_by_date(spark, folder, E.equipment_health(tables(spark, folder).equipment_readings),
+                           "silver_equipment_health", "sensor_timestamp")
 
 
 def maintenance_schedule(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

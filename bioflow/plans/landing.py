@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +12,15 @@ from bioflow.operators import batches as B
 from bioflow.operators import equipment as E
 from bioflow.operators import rollups as U
 from bioflow.plans.batches import CURRENT_TABLE
-from bioflow.plans.common import DEFAULT_AS_OF, store, tables, written
-from bioflow.plans.readings import silver_readings
+from bioflow.plans.common import DEFAULT_AS_OF, store, tables, written, written_by_date
+from bioflow.plans.readings import check_readings
 from bioflow.sources.ingest import is_folder, land, required_batch_fields, split_batch_records
 from bioflow.sources.schemas import EQUIPMENT_READINGS, SENSOR_READINGS
 from bioflow.sources.tables import table_path
 
+# Layer tables that a refresh writes at the same time.
+WRITERS = 4
+
 
 def _land(spark: SparkSession, folder: str, name: str, schema, source: str | None, fmt: str) -> DataFrame:
     """Land the files of folder ``source`` (default: the raw table of ``folder``) into bronze ``name``.
@@ -83,24 +89,31 @@ def medallion_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
         complete = complete & F.coalesce(cond, F.lit(False))
     batches = raw.batches.where(complete)
 
-    out = {}
-    out[("bronze", "sensor_readings")] = readings
-    out[("bronze", "equipment_readings")] = telemetry
-    silver, quarantine = silver_readings(spark, folder, readings, as_of)
-    out[("silver", "readings")], out[("silver", "quarantine")] = silver, quarantine
+    silver, quarantine = check_readings(spark, folder, readings, as_of)
     merged = B.merge_batch_versions(store(spark, folder).read(CURRENT_TABLE), batches)
-    out[("silver", "current_batches")] = current = written(spark, folder, merged, CURRENT_TABLE)
-    out[("silver", "batch_context")] = written(spark, folder, B.batch_context(silver, current), "silver_batch_context")
-    out[("silver", "equipment_health")] = written(spark, folder, E.equipment_health(telemetry),
-                                                  "silver_equipment_health")
-    out[("gold", "hourly_metrics")] = written(spark, folder, U.hourly_metrics(silver), "gold_hourly_metrics")
-    out[("gold", "contamination_risk")] = written(spark, folder, U.contamination_risk(silver),
-                                                  "gold_contamination_risk")
-    out[("gold", "batch_analytics")] = written(spark, folder, B.profiled_batches(silver, current, as_of),
-                                               "gold_batch_analytics")
-    out[("gold", "maintenance_schedule")] = written(spark, folder, E.maintenance_schedule(telemetry, as_of),
-                                                    "gold_maintenance_schedule")
-    out[("monitor", "data_quality")] = written(spark, folder, U.data_quality(readings), "monitor_data_quality")
+    current = written(spark, folder, merged, CURRENT_TABLE)
+    # The other layers do not need each other, so they are written side by side.
+    layers = {
+        ("silver", "batch_context"): (B.batch_context(silver, current), "sensor_timestamp"),
+        ("silver", "equipment_health"): (E.equipment_health(telemetry), "sensor_timestamp"),
+        ("gold", "hourly_metrics"): (U.hourly_metrics(silver), "hour_start"),
+        ("gold", "contamination_risk"): (U.contamination_risk(silver), "window_start"),
+        ("gold", "batch_analytics"): (B.profiled_batches(silver, current, as_of), None),
+        ("gold", "maintenance_schedule"): (E.maintenance_schedule(telemetry, as_of), None),
+        ("monitor", "data_quality"): (U.data_quality(readings), None),
+    }
+
+    def write(item) -> DataFrame:
+        (layer, name), (df, time_col) = item
+        if time_col:
+            return written_by_date(spark, folder, df, f"{layer}_{name}", time_col)
+        return written(spark, folder, df, f"{layer}_{name}")
+
+    with ThreadPoolExecutor(WRITERS) as pool:
+        made = dict(zip(layers, pool.map(inheritable_thread_target(spark)(write), layers.items())))
+    out = {("bronze", "sensor_readings"): readings, ("bronze", "equipment_readings"): telemetry,
+           ("silver", "readings"): silver, ("silver", "quarantine"): quarantine, ("silver", "current_batches"): current,
+           **made}
     rows = [(layer, name, int(df.count())) for (layer, name), df in out.items()]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint").withColumn(
         "refreshed_at", F.lit(None).cast("timestamp") if as_of is None else F.to_timestamp(F.lit(as_of)))

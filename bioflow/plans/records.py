@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bioflow.operators import intervals as I
 from bioflow.operators import records as C
 from bioflow.plans.common import DEFAULT_AS_OF, store, tables
 from bioflow.session import new_version_id
@@ -12,6 +13,11 @@ from bioflow.session import new_version_id
 SIGNATURE_TABLE = "signature_rows"
 
 
+def overlapping_steps(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Process steps recorded as performed by one person at the same time as others."""
+    return I.overlapping_steps(tables(spark, folder).process_steps, as_of)
+
+
 def qc_results(spark: SparkSession, folder: str) -> DataFrame:
     return C.qc_results(tables(spark, folder).qc_tests)
 

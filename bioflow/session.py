@@ -11,8 +11,12 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All plant times are UTC instants; windows and dates are computed in UTC."""
+    """All plant times are UTC instants; windows and dates are computed in UTC.
+
+    Tables parted by date have many folders; as many tasks as there are cores list them, not one for each.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(spark.sparkContext.defaultParallelism))
 
 
 def shared_root(spark: SparkSession) -> str:

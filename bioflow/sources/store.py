@@ -49,10 +49,11 @@ class TableStore:
 
     def _log(self, name: str, version: str, path: str, meta: dict) -> None:
         row = [(name, version, path, datetime.now(timezone.utc), json.dumps(meta, default=str, sort_keys=True))]
-        self.spark.createDataFrame(row, LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+        # A folder for each entry: jobs that log at the same time do not disturb each other.
+        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.parquet(f"{self.log_path}/{version}")
 
     def versions(self, name: str | None = None) -> DataFrame:
-        log = read_or_empty(self.spark, self.log_path, LOG_SCHEMA)
+        log = read_or_empty(self.spark, f"{self.log_path}/*", LOG_SCHEMA)
         return log if name is None else log.where(F.col("name") == name)
 
     def latest(self, name: str) -> dict | None:

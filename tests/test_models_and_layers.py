@@ -119,7 +119,7 @@ def test_landing_keeps_unparsable_text_apart(spark):
 
 def test_validation_splits_the_readings(spark, sf_dir):
     silver = readings.validate_sensor_readings(spark, sf_dir)
-    quarantine = store(spark, sf_dir).read("silver_quarantine")
+    quarantine = readings.newest_layers(spark, sf_dir)[1]
     ids = silver.select("reading_id").unionAll(quarantine.select("reading_id"))
     raw = PlantTables(spark, sf_dir).sensor_readings.select("reading_id").distinct()
     assert ids.count() == raw.count() == ids.intersect(raw).count() and not quarantine.isEmpty()
