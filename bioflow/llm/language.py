@@ -66,6 +66,8 @@ class LanguageModel:
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], list[float], list[bool]]:
         """Language, cosine and whether the text is unusually far from every centroid."""
         languages, scores, far = [], [], []
+        if not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts), [True] * len(texts)
         for first, raw in lowered(texts):
             cosine = self.vectors(gram_counts(raw)) @ self.centroids.T
             best = cosine.argmax(axis=1)
@@ -95,12 +97,16 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
         k: int = CENTROIDS_PER_LANGUAGE) -> LanguageModel:
     """A model from ``labelled`` (doc_id, text, lang); rows without a text or language are left out.
 
-    Of each language the ``per_language`` texts with the smallest hashes of
+    With none left, the model knows no language.  Of each language the ``per_language`` texts with the smallest hashes of
     their ids are used, and only their gram counts reach the driver.
     """
     usable = labelled.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("at", F.row_number().over(order)).filter(
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    hashed = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    # Hashes are even, so of a language with n texts those below this share of the range hold enough, and few more.
+    share = F.least(F.lit(1.0), (2 * per_language + 100) / F.col("n"))
+    limits = hashed.groupBy("lang").agg(F.count("*").alias("n")).select("lang", (share * 2.0 ** 64 - 2.0 ** 63).alias("limit"))
+    chosen = hashed.join(limits, "lang").filter("hash <= limit").withColumn("at", F.row_number().over(order)).filter(
         F.col("at") <= per_language).select("doc_id").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +125,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     rows = usable.join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", "text").mapInArrow(
         count, f"doc_id {id_type}, lang string, grams array<long>, counts array<long>").collect()
     if not rows:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel(np.ones(_GRAMS, dtype=np.float32), np.zeros((0, _GRAMS), dtype=np.float32), [], np.empty(0))
     rows.sort(key=lambda r: (r["lang"], r["doc_id"] is None, r["doc_id"]))
     counts = np.zeros((len(rows), _GRAMS), dtype=np.float32)
     for i, row in enumerate(rows):
@@ -142,9 +148,11 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Language of every row of ``docs`` (doc_id, text): doc_id, lang_pred, score (cosine, 0 to 1) and rejected.
 
-    A text that is null or has no letter is ``und`` with score 0.  Rows are
-    judged one by one, so null ids, repeated rows, other columns and empty
-    tables need no care.
+    A text that is null or has no letter is ``und`` with score 0, and so is
+    every text if the model knows no language.  Of equally near centroids the
+    first language by name wins.  Rows are judged one by one and whole, so very
+    long texts, null ids, repeated rows, other columns and empty tables need no
+    care.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
