@@ -103,10 +103,10 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     usable = labelled.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     order = Window.partitionBy("lang").orderBy("hash", "doc_id")
     hashed = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
-    # Hashes are even, so of a language with n texts those below this share of the range hold enough, and few more.
+    # One row per language.  Hashes are even, so of a language with n texts those below this share of the range hold enough, and few more.
     share = F.least(F.lit(1.0), (2 * per_language + 100) / F.col("n"))
     limits = hashed.groupBy("lang").agg(F.count("*").alias("n")).select("lang", (share * 2.0 ** 64 - 2.0 ** 63).alias("limit"))
-    chosen = hashed.join(limits, "lang").filter("hash <= limit").withColumn("at", F.row_number().over(order)).filter(
+    chosen = hashed.join(F.broadcast(limits), "lang").filter("hash <= limit").withColumn("at", F.row_number().over(order)).filter(
         F.col("at") <= per_language).select("doc_id").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -147,7 +147,7 @@ def _compiled(templates: tuple[tuple[str, str], ...]) -> list[tuple[str, Automat
 
 def find(texts: Sequence[str | None], phrases: dict[str, str], templates: tuple[tuple[str, str], ...],
          openings: tuple[tuple[str, str], ...] = OPENINGS) -> list[tuple]:
-    """Per text: words, phrase places, first and last place, phrase labels, all labels, score."""
+    """Per text: words, phrase places, first and last place, phrase labels, all labels, score, labels of mere beginnings."""
     out = []
     for _, raw in blocks(texts):
         block = WordBlock(raw, lower=True, gaps=PUNCTUATION)
@@ -177,9 +177,9 @@ def find(texts: Sequence[str | None], phrases: dict[str, str], templates: tuple[
                     if label not in found[doc] and machine.accepts(h[i:min(int(block.first[doc + 1]), i + machine.end)]):
                         found[doc].add(label)
         for n, b, m, o, p in zip(np.diff(block.first).tolist(), base, more, begun, places):
-            score = 1.0 if m else 0.5 if b or o else 0.0
-            out.append((n, len(p), min(p, default=None), max(p, default=None),
-                        ",".join(sorted(b)), ",".join(sorted(b | m | o)), score))
+            score = 1.0 if m else 0.5 if b else 0.0
+            out.append((n, len(p), min(p, default=None), max(p, default=None), ",".join(sorted(b)), ",".join(sorted(b | m)),
+                        score, ",".join(sorted(o - m))))
     return out
 
 
@@ -190,14 +190,15 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES,
 
     Returns doc_id, n_words, n_base (places of a phrase), first_word and
     last_word (where the first and last phrase begin, null without any),
-    base_labels (of phrases), labels (of phrases, templates and openings, sorted
-    and joined by commas) and score: 1 if a template accepts, 0.5 if only
-    phrases or openings occur, else 0.  A null text is an empty one.  Rows are scanned one by one,
+    base_labels (of phrases), labels (of phrases and templates, sorted and joined
+    by commas), score (1 if a template accepts, 0.5 if only phrases occur, else
+    0) and begun_labels (of terms that begin like a known licence but do not go
+    on like it: a changed licence, or an excerpt).  A null text is an empty one.  Rows are scanned one by one,
     so null ids, repeated rows, other columns and empty tables need no care.
     """
     _compiled(templates), _compiled(openings)  # reports faulty templates before the job starts
-    names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
-    types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
+    names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "begun_labels"]
+    types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.string()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +208,8 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES,
 
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_base long, first_word long, "
-             "last_word long, base_labels string, labels string, score double")
+             "last_word long, base_labels string, labels string, score double, "
+             "begun_labels string")
 
 
 def scanned_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bioflow.llm.scratch import written
+from bioflow.llm.scratch import unused_name, written
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
@@ -135,10 +135,11 @@ def take(docs: DataFrame, **options: object) -> DataFrame:
 
     Rows that share an id are all taken equally often.
     """
-    copies = mix(docs, **options).groupBy(F.col("doc_id").alias("mixed_id")).agg(
-        F.round(F.avg("copies")).cast("int").alias("copies")).filter("copies > 0")
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"])).withColumn(
-        "copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    times, id_name = unused_name(docs, "copies"), unused_name(docs, "mixed_id")
+    copies = mix(docs, **options).groupBy(F.col("doc_id").alias(id_name)).agg(
+        F.round(F.avg("copies")).cast("int").alias(times)).filter(F.col(times) > 0)
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies[id_name])).withColumn(
+        times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,8 +28,8 @@ from bioflow.llm.words import blocks
 #: A pair at the threshold of 80 % misses all 42 bands of 6 registers about three times in a million.
 BAND_ROWS, BANDS = 6, 42
 PERCENT = 80
-#: Five standard errors of an estimate from 256 registers at the threshold.
-MARGIN = 0.13
+#: An estimate this many standard errors below the threshold, and at least so far, rules a link out.
+ERRORS, MARGIN = 5, 0.13
 #: Members and shingles of a group that one task compares at a time.
 TILE_MEMBERS, TILE_SHINGLES = 2_000, 4_000_000
 
@@ -53,6 +53,13 @@ def _sketches(docs: DataFrame, n: int) -> DataFrame:
         run, f"doc_id {id_type}, n_shingles long, digest binary, registers binary")
 
 
+def may_link(a: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the ``others`` registers may belong to sets as similar to that of ``a`` as ``percent``."""
+    least = percent / 100 - np.maximum(MARGIN, ERRORS * sketch.standard_error(size, sizes, percent / 100))
+    return ((sketch.similarity(a, others, size, sizes) >= least)
+            & (100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)))
+
+
 def _families(classes: DataFrame, percent: int) -> DataFrame:
     """Edges between classes that share a band and may be as similar as ``percent``."""
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", 1 + BAND_ROWS * i, BAND_ROWS))
@@ -61,7 +68,6 @@ def _families(classes: DataFrame, percent: int) -> DataFrame:
     shared = banded.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
     meeting = banded.join(shared, "key").join(classes.select("doc_id", "n_shingles", "registers"), "doc_id")
     parts = F.ceil(F.col("members") / TILE_MEMBERS)
-    least = percent / 100 - MARGIN
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "key"):
@@ -74,8 +80,7 @@ def _families(classes: DataFrame, percent: int) -> DataFrame:
                     root, todo, rest = int(rest[0]), [int(rest[0])], rest[1:]
                     while todo and len(rest):
                         i = todo.pop()
-                        alike = sketch.similarity(registers[i], registers[rest], sizes[i], sizes[rest]) >= least
-                        alike &= 100 * np.minimum(sizes[i], sizes[rest]) >= percent * np.maximum(sizes[i], sizes[rest])
+                        alike = may_link(registers[i], registers[rest], sizes[i], sizes[rest], percent)
                         found = rest[alike].tolist()
                         edges += [(ids[root], ids[j]) for j in found]
                         todo += found

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bioflow.llm.groups import whole_groups
+from bioflow.llm.scratch import unused_name
 from bioflow.llm.words import blocks, mix
 
 LENGTH = 50
@@ -287,9 +288,11 @@ def kept_parts(raw: bytes, cuts: list[int] | None) -> tuple[bytes, int]:
 
 
 def _with_cuts(docs: DataFrame) -> DataFrame:
-    cuts = _covered(docs).withColumnRenamed("doc_id", "cut_id")
+    """``docs`` with what is to be cut as the last column."""
+    id_name, name = unused_name(docs, "cut_id"), unused_name(docs, "cuts")
+    cuts = _covered(docs).select(F.col("doc_id").alias(id_name), F.col("cuts").alias(name))
     docs = _packed(docs)
-    return docs.join(cuts, docs["doc_id"].cast("long") == cuts["cut_id"], "left")
+    return docs.join(cuts, docs["doc_id"].cast("long") == cuts[id_name], "left").drop(id_name)
 
 
 def removal_report(docs: DataFrame) -> DataFrame:
@@ -336,7 +339,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     zip(texts, batch.column(batch.num_columns - 1).to_pylist())]
             yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(keep, pa.bool_()))
 
-    return _with_cuts(docs).drop("cut_id").mapInArrow(run, docs.schema)
+    return _with_cuts(docs).mapInArrow(run, docs.schema)
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame
 from bioflow.session import shared_root
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until ``df`` has no column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame) -> DataFrame:
     """``df`` written once below ``spark.checkpoint.dir`` and read back."""
     spark = df.sparkSession

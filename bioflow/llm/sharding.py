@@ -53,8 +53,8 @@ def place(docs: DataFrame, shards: list[str], keys: tuple[str, ...] = ("doc_id",
         F.posexplode(F.split(F.lit(owners), ",")).alias("slot", "owner")).select(
         "slot", F.element_at(names, F.col("owner").cast("int") + 1).alias("shard"))
     slot = F.pmod(F.xxhash64(*keys), F.lit(size)).cast("int")
-    return docs.drop("shard").withColumn("slot", slot).join(F.broadcast(table), "slot").select(
-        *[c for c in docs.columns if c not in ("slot", "shard")], "slot", "shard")
+    others = [c for c in docs.columns if c.lower() not in ("slot", "shard")]
+    return docs.select(*others, slot.alias("slot")).join(F.broadcast(table), "slot").select(*others, "slot", "shard")
 
 
 def write_shards(placed: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:

@@ -96,6 +96,13 @@ _CHANCES = _cell_chances()
 COLLISIONS = _CHANCES @ _CHANCES.T
 
 
+def standard_error(size_a: int, size_b: np.ndarray, at: float) -> np.ndarray:
+    """How far estimates stray where the true similarity is ``at``: more for very large sets, whose registers fill up."""
+    chance = COLLISIONS[int(np.log2(size_a)), np.log2(size_b).astype(int)]
+    alike = at + (1 - at) * chance
+    return np.sqrt(alike * (1 - alike) / BUCKETS) / np.maximum(1 - chance, 1e-9)
+
+
 def similarity(a: np.ndarray, b: np.ndarray, size_a: int, size_b: np.ndarray) -> np.ndarray:
     """Jaccard estimates of a set and others from their registers, corrected for chance collisions."""
     alike = np.count_nonzero(a == b, axis=1) / BUCKETS

@@ -188,9 +188,9 @@ def test_licenses(spark):
              "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
              "documentation files (the Tool), to deal in the software without restriction"]
     found = by_id(licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
-    assert tuple(found[0])[1:] == (9, 2, 1, 5, "mit", "mit", 1.0)
-    assert [found[i]["labels"] for i in range(1, 8)] == ["apache-2", "", "gpl-3", "", "", "cc-by-nc", "mit"]
-    assert found[2]["first_word"] is None and found[7]["n_base"] == 0
+    assert tuple(found[0])[1:] == (9, 2, 1, 5, "mit", "mit", 1.0, "")
+    assert [found[i]["labels"] for i in range(1, 8)] == ["apache-2", "", "gpl-3", "", "", "cc-by-nc", ""]
+    assert found[2]["first_word"] is None and (found[7]["n_base"], found[7]["begun_labels"]) == (0, "mit")
 
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -207,7 +207,7 @@ ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEAL
 
 
 def license_found(text: str) -> tuple[str, float]:
-    return licenses.find([text], licenses.PHRASES, licenses.TEMPLATES)[0][5:]
+    return licenses.find([text], licenses.PHRASES, licenses.TEMPLATES)[0][5:7]
 
 
 def test_standard_license_notices():
@@ -227,7 +227,7 @@ def test_whole_license_wording():
     # Conditions made up for the test: a changed licence only begins like the known one.
     for old, new in (("copies of the Software, and", "copies of the Software at home, and"),
                      ("portions of the Software.", "portions of the Software. It must not be used on Sundays.")):
-        assert license_found(MIT.replace(old, new)) == ("mit", 0.5)
+        assert licenses.find([MIT.replace(old, new)], licenses.PHRASES, licenses.TEMPLATES)[0][5:] == ("", 0.0, "mit")
 
 
 @pytest.mark.parametrize("file, label", [("GPL-3", "gpl-3"), ("GPL-2", "gpl-2"), ("Apache-2.0", "apache-2"), ("BSD", "bsd"),
