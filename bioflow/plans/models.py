@@ -180,9 +180,10 @@ def anomaly_model_training(spark: SparkSession, folder: str) -> DataFrame:
     model, fit_summary = M.train_anomaly_model(spark, s, normal_train, normal_train, seed=SEED,
                                                extra_meta={"split": "window", "test_fraction": TEST_FRACTION})
     test = split.where(F.col("split") == "test")
-    scored = (model.score(test, keep=(*WINDOW_KEY, "contaminated")).where(F.col("anomaly_score").isNotNull())
-              .withColumn("predicted", F.col("is_anomaly") == 1)
-              .withColumn("positive_score", -F.col("anomaly_score")))
+    # A window that lacks a feature has no score: it is not flagged, and less suspicious than all others.
+    scored = (model.score(test, keep=(*WINDOW_KEY, "contaminated"))
+              .withColumn("predicted", F.coalesce(F.col("is_anomaly") == 1, F.lit(False)))
+              .withColumn("positive_score", F.coalesce(-F.col("anomaly_score"), F.lit(-1.0))))
     metrics = M.binary_metrics(scored, "contaminated", "predicted", "positive_score")
     summary = side_by_side(fit_summary.select("model_version", "training_rows"),
                                 metrics.select(F.col("n_rows").alias("test_rows"), "precision", "recall", "f1",
