@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bioflow.llm.scratch import unused_name, written
+from bioflow.llm.scratch import unused_name, with_row_ids, written
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
@@ -133,12 +133,13 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: float = MOST_
 def take(docs: DataFrame, **options: object) -> DataFrame:
     """The rows of ``docs`` as ``mix`` takes them: each as often as it is copied, the others not at all.
 
-    Rows that share an id are all taken equally often.
+    Every row has its own number of copies, also if its id is missing or repeated.
     """
-    times, id_name = unused_name(docs, "copies"), unused_name(docs, "mixed_id")
-    copies = mix(docs, **options).groupBy(F.col("doc_id").alias(id_name)).agg(
-        F.round(F.avg("copies")).cast("int").alias(times)).filter(F.col(times) > 0)
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies[id_name])).withColumn(
+    rows, row_id = with_row_ids(docs)
+    times, id_name = unused_name(rows, "copies"), unused_name(rows, "mixed_id")
+    copies = mix(rows.select(F.col(row_id).alias("doc_id"), "text", "source"), **options).filter("copies > 0").select(
+        F.col("doc_id").alias(id_name), F.col("copies").alias(times))
+    return rows.join(copies, rows[row_id] == copies[id_name]).withColumn(
         times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bioflow.llm import sketch
 from bioflow.llm.groups import components, forest, tiled, whole_groups
-from bioflow.llm.scratch import written
+from bioflow.llm.scratch import with_row_ids, written
 from bioflow.llm.words import blocks
 
 #: A pair at the threshold of 80 % misses all 42 bands of 6 registers about three times in a million.
@@ -169,9 +169,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = PERC
 
 
 def keep_one(docs: DataFrame, **options: object) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps: one document of each component."""
-    kept = near_duplicates(docs, **options).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """One row of ``docs`` for each component that ``near_duplicates`` finds: that with the smallest doc_id.
+
+    Every row counts as a document of its own, also if its id is missing
+    (these come last) or repeated.
+    """
+    rows, row_id = with_row_ids(docs)
+    kept = near_duplicates(rows.select(F.col(row_id).alias("doc_id"), "text"), **options).filter("kept").select(
+        F.col("doc_id").alias("kept_id"))
+    return rows.join(kept, rows[row_id] == kept["kept_id"], "left_semi").select(*docs.columns)
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bioflow.llm.groups import whole_groups
-from bioflow.llm.scratch import unused_name
+from bioflow.llm.scratch import unused_name, with_row_ids
 from bioflow.llm.words import blocks, mix
 
 LENGTH = 50
@@ -287,12 +287,12 @@ def kept_parts(raw: bytes, cuts: list[int] | None) -> tuple[bytes, int]:
     return b"".join([*left, raw[max(at, 0):]]), spans
 
 
-def _with_cuts(docs: DataFrame) -> DataFrame:
-    """``docs`` with what is to be cut as the last column."""
+def _with_cuts(docs: DataFrame, row_id: str = "doc_id") -> DataFrame:
+    """``docs`` with what is to be cut as the last column; ``row_id`` names the column that tells documents apart."""
     id_name, name = unused_name(docs, "cut_id"), unused_name(docs, "cuts")
-    cuts = _covered(docs).select(F.col("doc_id").alias(id_name), F.col("cuts").alias(name))
+    cuts = _covered(docs.select(F.col(row_id).alias("doc_id"), "text")).select(F.col("doc_id").alias(id_name), F.col("cuts").alias(name))
     docs = _packed(docs)
-    return docs.join(cuts, docs["doc_id"].cast("long") == cuts[id_name], "left").drop(id_name)
+    return docs.join(cuts, docs[row_id].cast("long") == cuts[id_name], "left").drop(id_name)
 
 
 def removal_report(docs: DataFrame) -> DataFrame:
@@ -324,6 +324,8 @@ def removal_report(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, by the rules of ``removal_report``.
 
+    Unlike there, every row is a document of its own: rows without id come
+    last, and of rows that share an id the later ones lose what they repeat.
     Where a cut splits a character, the rest of it goes too.  Documents of
     which nothing but white space stays are left out, unless they began so.
     """
@@ -339,7 +341,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     zip(texts, batch.column(batch.num_columns - 1).to_pylist())]
             yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(keep, pa.bool_()))
 
-    return _with_cuts(docs).mapInArrow(run, docs.schema)
+    rows, row_id = with_row_ids(docs)
+    cut = _with_cuts(rows, row_id)
+    return cut.select(*names, cut.columns[-1]).mapInArrow(run, docs.schema)
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
