@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bioflow.models import anomaly as M
 from bioflow.models import features as FE
+from bioflow.models import yield_model as MY
 from bioflow.operators import rollups as U
 from bioflow.operators.readings import valid_readings
 from bioflow.plans import landing, models, readings, records
@@ -20,6 +21,7 @@ from bioflow.plans.common import store
 from bioflow.sources.ingest import land
 from bioflow.sources.schemas import SENSOR_READINGS
 from bioflow.sources.tables import PlantTables
+from tests.conftest import duck
 
 
 def test_anomaly_model_flags_about_five_percent(spark, sf_dir):
@@ -90,6 +92,32 @@ def test_yield_model_fit_reports_held_out_metrics(spark, sf_dir):
     assert first == again and all(v is not None for v in first.values())
 
 
+def test_running_batches_get_the_forecast_of_the_saved_model(spark, sf_dir):
+    found = {r.batch_id: r for r in models.running_batch_forecast(spark, sf_dir, "2025-05-06 00:00:00").collect()}
+    running = duck(sf_dir).execute("""
+        SELECT batch_id, bioreactor_id FROM (SELECT * FROM batches
+            QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY updated_at DESC) = 1)
+        WHERE status = 'In Progress' AND start_date <= TIMESTAMP '2025-05-04 00:00:00'""").fetchall()
+    assert running and {(k, r.bioreactor_id) for k, r in found.items()} == set(running)
+    predicted = {r.batch_id: r for r in models.predict_yield(spark, sf_dir).collect()}
+    for batch, row in found.items():
+        want = predicted[batch]
+        assert (row.predicted_yield, row.lower_bound, row.upper_bound, row.advice) == (
+            want.predicted_yield, want.lower_bound, want.upper_bound, want.advice)
+        assert row.advice == ("maintain_parameters" if row.predicted_yield > 90 else "adjust_feed")
+    assert models.running_batch_forecast(spark, sf_dir, "2020-01-01 00:00:00").isEmpty()
+
+
+def test_model_runs_mark_the_version_in_use(spark, sf_dir):
+    runs = models.model_runs(spark, sf_dir).collect()
+    for name, measure in ((MY.MODEL_NAME, "test_rmse"), (M.MODEL_NAME, "min_s")):
+        own = [r for r in runs if r.model == name]
+        assert [r.version for r in own if r.is_newest] == [max(r.version for r in own)]
+        assert all(math.isfinite(json.loads(r.parameters_and_metrics)[measure]) and os.path.isdir(r.path) for r in own)
+    _, used = models.yield_model(spark, sf_dir)
+    assert used["version"] in {r.version for r in runs if r.is_newest}
+
+
 def test_bronze_landing_is_an_exact_round_trip_and_rerun_safe(spark, sf_dir):
     raw = PlantTables(spark, sf_dir).sensor_readings
     bronze = landing.ingest_sensor_readings(spark, sf_dir)
