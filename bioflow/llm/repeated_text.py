@@ -38,10 +38,13 @@ LENGTH = 50
 GRAM = 16
 #: Text bytes whose anchors make one bucket.
 BUCKET_BYTES = 8_000_000
+#: Anchors of texts that travel together, without and with the text around them.
+BARE_ANCHORS, FULL_ANCHORS = 1 << 19, 1 << 17
 
 _BEFORE = LENGTH - GRAM  # bytes of a run that may precede its anchor
 _AROUND = _BEFORE + LENGTH
 _ROW = _AROUND + 4  # with the bytes of text before and after, and padding to whole 64-bit values
+_PART = 1 << 13  # occurrences whose runs are listed at once
 _A, _B, _S32 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(32)
 
 
@@ -72,9 +75,29 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, T.StructType(fields))
 
 
-def _unpacked(texts: pa.Array) -> list[str | None]:
+def _unpacked(texts: pa.Array) -> Iterator[str | None]:
+    """The texts one by one: all of a batch may be too large to hold."""
     unpack = zstandard.ZstdDecompressor().decompress
-    return [None if t is None else unpack(t).decode("utf-8", "surrogatepass") for t in texts.to_pylist()]
+    return (None if t is None else unpack(t).decode("utf-8", "surrogatepass") for t in (scalar.as_py() for scalar in texts))
+
+
+def _in_lots(found: Iterator[tuple[np.ndarray, ...]], size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Arrays of equal length, joined until they have ``size`` entries or more."""
+    held, count = [], 0
+    for arrays in found:
+        held.append(arrays)
+        count += len(arrays[0])
+        if count >= size:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, count = [], 0
+    if count:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """``rows`` with each bucket whole and in order; a task gets two buckets, however many there are."""
+    parts = -(-buckets // 2)
+    return rows.repartitionById(parts, F.pmod("bucket", F.lit(parts)).cast("int")).sortWithinPartitions("bucket")
 
 
 def _slide(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -130,22 +153,24 @@ def _split(key: np.ndarray) -> Iterator[tuple[int, int, int]]:
 
 def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
     """The anchors (doc_id, anchor) that two documents or more have."""
-    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            ids, codes, docs = batch.column(0).to_numpy(), [], []
-            for first, raw in blocks(batch.column(1).to_pylist()):
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for first, raw in blocks(text.as_py() for text in batch.column(1)):
                 found = Anchors(raw, buckets)
-                codes.append(found.code)
-                docs.append(ids[first + found.text])
-            code, doc = np.concatenate(codes), np.concatenate(docs)
+                yield found.code, ids[first + found.text]
+
+    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for code, doc in _in_lots(anchors(batches), BARE_ANCHORS):
+            spread = int(doc[0]) % buckets
             order = np.lexsort((doc, code))
             code, doc = code[order], doc[order]
-            new = np.concatenate(([True], (code[1:] != code[:-1]) | (doc[1:] != doc[:-1])))[:len(code)]
+            new = np.concatenate(([True], (code[1:] != code[:-1]) | (doc[1:] != doc[:-1])))
             code, doc = code[new], doc[new]
-            first = np.concatenate(([True], code[1:] != code[:-1]))[:len(code)]
-            several = np.concatenate((~first[1:], [False]))[:len(code)] | ~first
-            # Pairs known to be shared need no meeting; one document of each anchor meets other batches.
-            rows = [(-1 - (number + int(ids[0])) % buckets, _squeeze(code[several]), _squeeze(doc[several]))]
+            first = np.concatenate(([True], code[1:] != code[:-1]))
+            several = np.concatenate((~first[1:], [False])) | ~first
+            # Pairs known to be shared need no meeting; one document of each anchor meets other lots.
+            rows = [(-1 - spread, _squeeze(code[several]), _squeeze(doc[several]))]
             code, doc = code[first], doc[first]
             rows += [(b, _squeeze(code[i:j].astype(np.uint32)), _squeeze(doc[i:j]))
                      for b, i, j in _split(code >> 32)]
@@ -153,31 +178,33 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "bucket"):
-            codes, docs = table["codes"].to_pylist(), table["docs"].to_pylist()
             buckets_here = table["bucket"].to_numpy()
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                doc = np.concatenate([_expand(x, "<i8") for x in docs[a:b]])
+                codes, docs = (table[c].slice(a, b - a).to_pylist() for c in ("codes", "docs"))
                 if buckets_here[a] < 0:
-                    code = np.concatenate([_expand(x, "<i8") for x in codes[a:b]])
-                else:
-                    code = np.concatenate([_expand(x, "<u4") for x in codes[a:b]]).astype(np.int64)
-                    order = np.argsort(code, kind="stable")
-                    code, doc = code[order] | int(buckets_here[a]) << 32, doc[order]
-                    same = code[1:] == code[:-1]
-                    several = np.concatenate((same, [False])) | np.concatenate(([False], same))
-                    code, doc = code[several], doc[several]
+                    for x, y in zip(codes, docs):
+                        yield pa.RecordBatch.from_arrays([pa.array(_expand(y, "<i8")), pa.array(_expand(x, "<i8"))],
+                                                         ["doc_id", "anchor"])
+                    continue
+                doc = np.concatenate([_expand(x, "<i8") for x in docs])
+                code = np.concatenate([_expand(x, "<u4") for x in codes]).astype(np.int64)
+                order = np.argsort(code, kind="stable")
+                code, doc = code[order] | int(buckets_here[a]) << 32, doc[order]
+                same = code[1:] == code[:-1]
+                several = np.concatenate((same, [False])) | np.concatenate(([False], same))
+                code, doc = code[several], doc[several]
                 yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(code)], ["doc_id", "anchor"])
 
-    return texts.mapInArrow(announce, "bucket long, codes binary, docs binary").repartition(
-        "bucket").sortWithinPartitions("bucket").mapInArrow(meet, "doc_id long, anchor long")
+    return _by_bucket(texts.mapInArrow(announce, "bucket long, codes binary, docs binary"), buckets).mapInArrow(
+        meet, "doc_id long, anchor long")
 
 
 def _surroundings(marked: DataFrame, buckets: int) -> DataFrame:
-    """The text around shared anchors, for ``marked`` (doc_id, text, anchors), in one row per batch and bucket."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text around shared anchors, for ``marked`` (doc_id, text, anchors), in one row per lot and bucket."""
+    def surrounded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            ids, texts, shared = batch.column(0).to_numpy(), _unpacked(batch.column(1)), batch.column(2)
-            for first, raw in blocks(texts, 8 << 20):
+            ids, shared = batch.column(0).to_numpy(), batch.column(2)
+            for first, raw in blocks(_unpacked(batch.column(1)), 1 << 19):
                 found = Anchors(raw, buckets)
                 own = shared.slice(first, len(raw))
                 # An anchor is looked up among those of its own text.
@@ -186,26 +213,32 @@ def _surroundings(marked: DataFrame, buckets: int) -> DataFrame:
                 hit = np.flatnonzero(np.isin(mix(found.code.astype(np.uint64)) + mix(found.text.astype(np.uint64)), known))
                 before, after = found.reach(hit)
                 hit, before, after = hit[after > 0], before[after > 0], after[after > 0]
-                place, code, text, starts = found.place[hit], found.code[hit], found.text[hit], found.starts
+                place, text = found.place[hit], found.text[hit]
                 around = np.zeros((len(place), _ROW), dtype=np.uint8)
-                column = np.arange(-_BEFORE, LENGTH)
-                inside = (column >= -before[:, None]) & (column < after[:, None])
-                around[:, :_AROUND] = found.data[np.maximum(place[:, None] + column, 0)] * inside
+                column = np.arange(-_BEFORE, LENGTH, dtype=np.int8)
+                inside = column >= -before.astype(np.int8)[:, None]
+                inside &= column < after.astype(np.int8)[:, None]
+                data = np.concatenate((np.zeros(_BEFORE, dtype=np.uint8), found.data))
+                around[:, :_AROUND] = np.lib.stride_tricks.sliding_window_view(data, _AROUND)[place]
+                around[:, :_AROUND] *= inside
                 around[:, _AROUND], around[:, _AROUND + 1] = before, after
-                h = np.zeros(len(place), dtype=np.uint64)
-                for words in around.view("<u8").T:
-                    h = mix(h * _A + words)
-                order = np.lexsort((h, code))  # like next to like compresses best
-                rows = []
-                for bucket, a, b in _split((code >> 32)[order]):
-                    part = order[a:b]
-                    new = np.concatenate(([True], h[part[1:]] != h[part[:-1]]))
-                    rows.append((bucket, zstandard.ZstdCompressor(level=3).compress(around[part[new]].tobytes()),
-                                 _squeeze((np.cumsum(new) - 1).astype(np.uint32)), _squeeze(ids[first + text[part]]),
-                                 _squeeze(place[part] - starts[text[part]])))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
-                                                     ["bucket", "around", "which", "docs", "places"])
+                yield found.code[hit], ids[first + text], place - found.starts[text], around
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for code, doc, place, around in _in_lots(surrounded(batches), FULL_ANCHORS):
+            h = np.zeros(len(place), dtype=np.uint64)
+            for words in around.view("<u8").T:
+                h = mix(h * _A + words)
+            order = np.lexsort((h, code))  # like next to like compresses best
+            rows = []
+            for bucket, a, b in _split((code >> 32)[order]):
+                part = order[a:b]
+                new = np.concatenate(([True], h[part[1:]] != h[part[:-1]]))
+                rows.append((bucket, zstandard.ZstdCompressor(level=3).compress(around[part[new]].tobytes()),
+                             _squeeze((np.cumsum(new) - 1).astype(np.uint32)), _squeeze(doc[part]),
+                             _squeeze(place[part])))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
+                                             ["bucket", "around", "which", "docs", "places"])
 
     return marked.select("doc_id", "text", "anchors").mapInArrow(
         run, "bucket long, around binary, which binary, docs binary, places binary")
@@ -220,17 +253,20 @@ def _merged(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return doc[new], start[new] << 32 | start[last] + LENGTH - start[new]
 
 
-def repeats(around: np.ndarray, which: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Stretches (document, cut) whose runs also start in a smaller document.
+def repeats(around: np.ndarray, which: np.ndarray, doc: np.ndarray,
+            place: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Stretches (document, cut) whose runs also start in a smaller document, in bounded parts.
 
     ``around`` has the surroundings, ``which`` the row of each occurrence in it,
     ``doc`` and ``place`` where the anchor occurs.
     """
+    order = np.lexsort((place, doc))
+    which, doc, place = which[order], doc[order], place[order]
     smallest = np.full(len(around), np.iinfo(np.int64).max)
     np.minimum.at(smallest, which, doc)
     before, after = around[:, _AROUND].astype(np.int64), around[:, _AROUND + 1].astype(np.int64)
-    at = np.ndarray((around.size - 7,), dtype="<u8", buffer=around.tobytes(), strides=(1,))
-    docs, starts = [], []
+    at = np.ndarray((around.size - 7,), dtype="<u8", buffer=around, strides=(1,))
+    gone = np.zeros(len(which), dtype=np.uint64)  # one bit for each place where a run may start
     for i in range(_BEFORE + 1):
         rows = np.flatnonzero((i >= _BEFORE - before) & (i + GRAM <= after))
         h = np.zeros(len(rows), dtype=np.uint64)
@@ -243,10 +279,11 @@ def repeats(around: np.ndarray, which: np.ndarray, doc: np.ndarray, place: np.nd
         if len(rows):
             sample = np.minimum.reduceat(smallest[rows[order]], bounds)
             first[rows[order]] = np.repeat(sample, np.diff(np.append(bounds, len(rows))))
-        gone = np.flatnonzero(first[which] < doc)
-        docs.append(doc[gone])
-        starts.append(place[gone] - _BEFORE + i)
-    return _merged(np.concatenate(docs), np.concatenate(starts))
+        gone |= (first[which] < doc).astype(np.uint64) << np.uint64(i)
+    some = np.flatnonzero(gone)
+    for part in np.split(some, range(_PART, len(some), _PART)):
+        row, i = np.nonzero(gone[part, None] >> np.arange(_BEFORE + 1, dtype=np.uint64) & np.uint64(1))
+        yield _merged(doc[part[row]], place[part[row]] - _BEFORE + i)
 
 
 def _covered(docs: DataFrame) -> DataFrame:
@@ -259,20 +296,21 @@ def _covered(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "bucket"):
-            columns = [table[c].to_pylist() for c in ("around", "which", "docs", "places")]
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                columns = [table[c].slice(a, b - a).to_pylist() for c in ("around", "which", "docs", "places")]
                 around, which, seen = [], [], 0
-                for packed, rows in zip(columns[0][a:b], columns[1][a:b]):
+                for packed, rows in zip(*columns[:2]):
                     plain = zstandard.ZstdDecompressor().decompress(packed)
                     around.append(np.frombuffer(plain, dtype=np.uint8).reshape(-1, _ROW))
                     which.append(_expand(rows, "<u4").astype(np.int64) + seen)
                     seen += len(around[-1])
-                doc, place = (np.concatenate([_expand(x, "<i8") for x in c[a:b]]) for c in columns[2:])
-                found = repeats(np.concatenate(around), np.concatenate(which), doc, place)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["doc_id", "cut"])
+                around, which = np.concatenate(around), np.concatenate(which)
+                doc, place = (np.concatenate([_expand(x, "<i8") for x in c]) for c in columns[2:])
+                for found in repeats(around, which, doc, place):
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["doc_id", "cut"])
 
-    return _surroundings(_packed(texts).join(shared, "doc_id"), buckets).repartition("bucket").sortWithinPartitions(
-        "bucket").mapInArrow(run, "doc_id long, cut long").groupBy("doc_id").agg(F.collect_list("cut").alias("cuts"))
+    return _by_bucket(_surroundings(_packed(texts).join(shared, "doc_id"), buckets), buckets).mapInArrow(
+        run, "doc_id long, cut long").groupBy("doc_id").agg(F.collect_list("cut").alias("cuts"))
 
 
 def kept_parts(raw: bytes, cuts: list[int] | None) -> tuple[bytes, int]:

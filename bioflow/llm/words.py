@@ -6,7 +6,7 @@ so splitting and lower-casing bytes equals doing it on characters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import xxhash
@@ -32,7 +32,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _S32)
 
 
-def blocks(texts: Sequence[str | None], size: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def blocks(texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts as bytes, about ``size`` bytes at a time, with the index of the first; null is empty."""
     first, held, total = 0, [], 0
     for i, text in enumerate(texts):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -56,6 +58,19 @@ def test_rows_with_repeated_and_missing_ids_are_documents_of_their_own(spark):
     assert all(any(texts[name] in (t or "") for t in left) for name in "abc")
 
 
+def test_a_passage_of_very_many_documents_needs_little_memory():
+    n, before, after = 300_000, 34, 50
+    around = np.zeros((1, repeated_text._ROW), dtype=np.uint8)
+    around[0, :before + after] = np.arange(before + after)
+    around[0, before + after:before + after + 2] = before, after
+    doc = np.arange(n)[::-1].copy()
+    tracemalloc.start()
+    gone = sum(len(np.atleast_1d(found[0])) for found in repeated_text.repeats(around, np.zeros(n, dtype=np.int64), doc, doc + before))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert gone == n - 1 and peak < 100e6
+
+
 def test_rows_without_ids_are_mixed_one_by_one(spark):
     rows = [(source, None, "word " * 10) for source, n in (("a", 300), ("b", 500)) for _ in range(n)]
     docs = spark.createDataFrame(rows, "source string, doc_id long, text string")
