@@ -88,6 +88,11 @@ def _read_dated(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return read_or_empty(spark, path, T.StructType(schema.fields + DATED))
 
 
+def _of_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Rows of the given loads; these few go to the rows, as a shuffle would bring all rows of a load into one task."""
+    return rows.join(F.broadcast(loads), loads.columns, "left_semi")
+
+
 def _refresh(source: Source, home: str, as_of) -> Callable[[DataFrame, int], None]:
 
     def run(landed: DataFrame, number: int) -> None:
@@ -98,7 +103,7 @@ def _refresh(source: Source, home: str, as_of) -> Callable[[DataFrame, int], Non
         load = f"{number:012d}-{uuid.uuid4().hex[:8]}"
         _write_dated(landed, source.time, f"{home}/landed", load)
         finished = loads.select("load").union(spark.createDataFrame([(load,)], "load string")).distinct()
-        stored = _read_dated(spark, f"{home}/landed", source.schema).join(finished, "load", "left_semi")
+        stored = _of_loads(_read_dated(spark, f"{home}/landed", source.schema), finished)
         touched = stored.where(F.col("load") == load)
         if source.moving_key:
             touched = stored.join(touched.select(source.moving_key), source.moving_key, "left_semi")
@@ -138,7 +143,7 @@ def read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:
     newest = (read_or_empty(spark, f"{root}/{name}/loads", LOADS)
               .groupBy("event_date").agg(F.max("load").alias("load")))
     rows = _read_dated(spark, f"{root}/{name}/layers/{layer}", schema)
-    return rows.join(newest, ["event_date", "load"], "left_semi").select(*schema.names, "event_date")
+    return _of_loads(rows, newest).select(*schema.names, "event_date")
 
 
 def layer_summary(spark: SparkSession, root: str) -> DataFrame:

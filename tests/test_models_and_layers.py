@@ -21,6 +21,7 @@ from bioflow.plans.common import store
 from bioflow.sources.ingest import land
 from bioflow.sources.schemas import SENSOR_READINGS
 from bioflow.sources.tables import PlantTables
+from bioflow.streaming import layers
 from tests.conftest import duck
 
 
@@ -199,3 +200,23 @@ def test_refresh_writes_every_layer(spark, sf_dir):
     summary = {(r.layer, r.table_name): r.row_count for r in landing.medallion_refresh(spark, sf_dir).collect()}
     assert len(summary) == 12 and all(v > 0 for v in summary.values())
     assert summary[("bronze", "sensor_readings")] == PlantTables(spark, sf_dir).sensor_readings.count()
+
+
+def test_layers_are_read_without_a_shuffle_of_their_rows(spark):
+    root = tempfile.mkdtemp(prefix="bioflow-test-")
+    rows = spark.range(50).selectExpr(
+        "id AS reading_id", "timestamp_seconds(1736500000 + 60 * id) AS sensor_timestamp", "'BR-1' AS bioreactor_id",
+        "37D AS temperature", "7D AS ph", "50D AS dissolved_oxygen", "timestamp_seconds(1736600000) AS ingested_at")
+    rows.write.parquet(f"{root}/landing")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():  # as with tables too large to be sent around
+            spark.conf.set(name, value)
+        layers.refresh_layers(spark, "sensor_readings", f"{root}/landing", f"{root}/layers")
+        layer = layers.read_layer(spark, f"{root}/layers", "validate_sensor_readings")
+        assert layer.count() == 50
+        assert "SortMergeJoin" not in layer._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
