@@ -21,7 +21,7 @@ from bioflow.plans.common import store
 from bioflow.sources.ingest import land
 from bioflow.sources.schemas import SENSOR_READINGS
 from bioflow.sources.tables import PlantTables
-from bioflow.streaming import layers
+from bioflow.streaming import jobs, layers
 from tests.conftest import duck
 
 
@@ -220,3 +220,17 @@ def test_layers_are_read_without_a_shuffle_of_their_rows(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+class _EveryWindowFlagged:
+    def score(self, windows, keep):
+        return windows.select(*keep, F.lit(-1.0).alias("anomaly_score"), F.lit(1).alias("is_anomaly"))
+
+
+def test_scored_stream_shuffles_only_what_its_windows_need(spark):
+    raw = spark.readStream.schema(SENSOR_READINGS).parquet(tempfile.mkdtemp(prefix="bioflow-test-"))
+    node = jobs.score_anomalies_stream(raw, _EveryWindowFlagged())._jdf.queryExecution().analyzed()
+    while node.nodeName() != "Deduplicate":
+        node = node.children().head()
+    columns = {node.output().apply(i).name() for i in range(node.output().size())}
+    assert columns == set(FE.WINDOW_INPUTS)
