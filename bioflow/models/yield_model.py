@@ -16,7 +16,7 @@ from bioflow.sources.store import TableStore
 
 MODEL_NAME = "yield_model"
 # Training rows per partition of the boosting input.
-ROWS_PER_PARTITION = 200_000
+ROWS_PER_PARTITION = 10_000
 LABEL = "yield_percent"
 # Boosting parameters: squared error, 200 rounds, depth 6, rate 0.1, 80% row and feature sampling.
 GBT_PARAMS = {"maxIter": 200, "maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8,

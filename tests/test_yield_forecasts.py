@@ -10,7 +10,8 @@ import numpy as np
 import pandas as pd
 
 from bioflow.models.features import YIELD_FEATURES
-from bioflow.models.yield_model import fit_yield_model
+from bioflow.models.yield_model import GBT_PARAMS, fit_yield_model
+from bioflow.plans import models
 from bioflow.sources import schemas as S
 from bioflow.sources.store import TableStore
 from bioflow.streaming.jobs import equipment_alerts_stream
@@ -40,6 +41,20 @@ def test_yield_model_beats_the_mean_yield(spark):
     assert sum(r2) / len(r2) > 0.1, r2
 
 
+def test_first_forecast_reads_the_readings_once(spark, tmp_path, monkeypatch):
+    read = []
+
+    def features(spark, folder):
+        read.append(folder)
+        return spark.createDataFrame(made_up_batches(60))
+
+    monkeypatch.setattr(models, "yield_features", features)
+    monkeypatch.setitem(GBT_PARAMS, "maxIter", 2)
+    forecasts = models.predict_yield(spark, str(tmp_path)).collect()
+    assert len(forecasts) == 60 and all(f.predicted_yield for f in forecasts)
+    assert read == [str(tmp_path)]
+
+
 def test_landed_telemetry_raises_maintenance_alerts(spark):
     at = datetime(2025, 3, 10, 12)
     rows = [(1, 1.0, 1000.0), (2, 2.0, 1000.0), (3, 4.0, 1000.0), (4, None, 9000.0), (5, float("nan"), 9000.0), (6, 50.0, 0.0)]
