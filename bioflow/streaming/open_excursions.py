@@ -1,28 +1,39 @@
 """Excursion episodes reported while they go on: as they open, grow and end, or as their probe falls silent.
 
-Readings land out of order, so each reactor's newest ones wait in its state
-until the watermark has passed them.  Episodes are worked out from both settled
+Readings land out of order, so the newest ones wait until the stream is an hour
+past them.  Episodes are worked out from both settled
 and waiting readings at once, and an episode is reported again whenever its
 figures have changed.  A late reading may also move or split an episode; the
 report of the one that is no more is then withdrawn.
+
+``ExcursionReports`` does this for the landed readings of all reactors.
+``ReactorState`` is the same rule for one reactor's readings in memory.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import types as T
 
 from bioflow.functions.frames import newest_per_key
 from bioflow.functions.rules import DROP_RULES, passes_drop_rules
-from bioflow.operators.readings import EXCURSION_SPECS
-
-REPORTS = ("bioreactor_id string, parameter string, start bigint, end bigint, count bigint, peak double, closed boolean, "
-           "report bigint")
+from bioflow.operators.readings import EXCURSION_SPECS, excursion_runs
+from bioflow.sources.schemas import SENSOR_READINGS
+from bioflow.sources.store import read_or_empty
+
+EPISODE_KEY = ["bioreactor_id", "parameter", "start_time"]
+EPISODE_COLUMNS = [*EPISODE_KEY, "end_time", "reading_count", "peak_value", "peak_distance"]
+EPISODES = T.StructType([T.StructField(name, kind) for name, kind in zip(
+    [*EPISODE_COLUMNS, "closed"], [T.StringType(), T.StringType(), T.TimestampType(), T.TimestampType(), T.LongType(),
+                                   T.DoubleType(), T.DoubleType(), T.BooleanType()])])
+WAITING = T.StructType([SENSOR_READINGS[c] for c in (
+    "reading_id", "bioreactor_id", "sensor_timestamp", *(parameter for parameter, _, _ in EXCURSION_SPECS), "ingested_at")])
 LATENESS_MINUTES = 60
 
 
@@ -101,54 +112,79 @@ class ReactorState:
         return min((e.end for e in self.reported.values() if not e.closed), default=None)
 
 
-class OpenExcursions(StatefulProcessor):
-    """Keeps the state of each reactor and sets a timer for when its open episodes count as silent."""
-
-    def __init__(self, silence_minutes: float, lateness_minutes: float):
-        self.silence, self.lateness = round(silence_minutes * 6e7), round(lateness_minutes * 6e7)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("reactor", "saved string")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        state = self._read()
-        state.add(row.asDict() for row in rows)
-        yield from self._report(key, state, timerValues)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        yield from self._report(key, self._read(), timerValues)
-
-    def _read(self) -> ReactorState:
-        return ReactorState(self.state.get()[0] if self.state.exists() else None)
-
-    def _report(self, key, state: ReactorState, timer_values) -> Iterator[Row]:
-        watermark = timer_values.getCurrentWatermarkInMs() * 1000
-        newest = watermark + self.lateness if watermark else 0
-        changed = state.changes(watermark, newest - self.silence)
-        state.report += 1
-        self.state.update((state.saved(),))
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        if (end := state.next_silence()) is not None:
-            # The newest reading of the stream is past ``end`` by the silence when the watermark is past this moment.
-            self.handle.registerTimer((end + self.silence - self.lateness) // 1000 + 1)
-        for e in changed:
-            yield Row(bioreactor_id=key[0], parameter=e.parameter, start=e.start, end=e.end, count=e.count, peak=e.peak,
-                      closed=e.closed, report=state.report)
-
-
-def excursion_reports(raw: DataFrame, silence_minutes: float = 60.0, lateness_minutes: float = LATENESS_MINUTES) -> DataFrame:
-    """A stream of reports on episodes; of those with equal reactor, parameter and start, the greatest ``report`` holds."""
-    parameters = [parameter for parameter, _, _ in EXCURSION_SPECS]
-    rows = raw.withWatermark("sensor_timestamp", f"{lateness_minutes} minutes").select(
-        "bioreactor_id", "reading_id", F.unix_micros("sensor_timestamp").alias("at"), *parameters,
-        F.unix_micros("ingested_at").alias("landed"), passes_drop_rules(DROP_RULES).alias("valid"))
-    reports = rows.groupBy("bioreactor_id").transformWithState(
-        OpenExcursions(silence_minutes, lateness_minutes), REPORTS, "Append", "EventTime")
-    return reports.select("bioreactor_id", "parameter", F.timestamp_micros("start").alias("start_time"),
-                          F.timestamp_micros("end").alias("end_time"), F.col("count").alias("reading_count"),
-                          F.col("peak").alias("peak_value"), "closed", "report")
+def carried_on(running: DataFrame, valid: DataFrame) -> DataFrame:
+    """Episodes of ``valid`` readings and those ``running`` before them, joined where one goes on in the other.
+
+    ``still`` tells which run on after the last reading.  Readings are spread by
+    reactor and hour, so a reactor with many of them does not end up in one task.
+    """
+    read = valid.select("bioreactor_id").distinct().withColumn("read", F.lit(True))
+    before = running.join(read, "bioreactor_id", "left").select(
+        *EPISODE_COLUMNS, F.col("read").isNull().alias("still"), F.lit(None).cast("timestamp").alias("begun"),
+        F.lit(True).alias("earlier"))
+    after = excursion_runs(valid).select(
+        *EPISODE_COLUMNS, F.col("to_last").alias("still"), F.when(~F.col("from_first"), F.col("start_time")).alias("begun"),
+        F.lit(False).alias("earlier"))
+    # A reactor's first run has no ``begun`` of its own and meets the one that was running.
+    return before.unionByName(after).groupBy("bioreactor_id", "parameter", "begun").agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+        F.sum("reading_count").alias("reading_count"),
+        F.max_by("peak_value", F.struct("peak_distance", "earlier")).alias("peak_value"),
+        F.max("peak_distance").alias("peak_distance"), F.bool_or("still").alias("still")).drop("begun")
+
+
+class ExcursionReports:
+    """Appends reports on episodes to ``sink``, one micro-batch of landed readings after another.
+
+    What a micro-batch leaves for the next one is kept below ``held`` in a folder
+    with its number: the readings that wait, the episodes running before them,
+    and reports that may still change.  A micro-batch run again after a failure
+    may write its rows twice; all of them are equal and are taken once.
+    """
+
+    def __init__(self, sink: str, held: str, silence_minutes: float = 60.0, lateness_minutes: float = LATENESS_MINUTES):
+        self.sink, self.held = sink, held
+        self.silence, self.lateness = timedelta(minutes=silence_minutes), timedelta(minutes=lateness_minutes)
+        self.counts = {"batches": 0, "input_rows": 0, "rows_dropped_by_watermark": 0}
+
+    def append(self, landed: DataFrame, number: int) -> None:
+        spark, time = landed.sparkSession, F.col("sensor_timestamp")
+        before, after = f"{self.held}/{number - 1}", f"{self.held}/{number}"
+        waiting = read_or_empty(spark, f"{before}/waiting", WAITING)
+        running, reported = (read_or_empty(spark, f"{before}/{name}", EPISODES).distinct() for name in ("running", "reported"))
+        # The newest reading always waits, so it tells how far the stream had come.
+        known = waiting.agg(F.max(time)).first()[0]
+        late = F.lit(False) if known is None else time < F.lit(known - self.lateness)
+        rows, dropped, newest = landed.agg(F.count("*"), F.count_if(late), F.max(time)).first()
+        for name, n in zip(self.counts, (1, rows, dropped)):
+            self.counts[name] += n
+        newest = max(filter(None, (known, newest)), default=None)
+        if newest is None:
+            return
+        settled = time < F.lit(newest - self.lateness)
+        readings = landed.where(~late).select(*WAITING.names).unionByName(waiting)
+        newest_per_key(readings.where(~settled), ["reading_id"], [F.col("ingested_at").desc()]).write.mode("append").parquet(
+            f"{after}/waiting")
+        valid = _valid(readings.where(settled)).persist()
+        final = carried_on(running, valid).persist()
+        final.where("still").select(*EPISODE_COLUMNS, F.lit(False).alias("closed")).write.mode("append").parquet(
+            f"{after}/running")
+        likely = carried_on(final.where("still"), _valid(spark.read.schema(WAITING).parquet(f"{after}/waiting")))
+        closed = ~F.col("still") | (F.col("end_time") < F.lit(newest - self.silence))
+        likely.select(*EPISODE_COLUMNS, closed.alias("closed")).write.mode("append").parquet(f"{after}/reported")
+        now = final.where("not still").select(*EPISODE_COLUMNS, F.lit(True).alias("closed")).unionByName(
+            spark.read.schema(EPISODES).parquet(f"{after}/reported").distinct())
+        gone = reported.join(now, EPISODE_KEY, "left_anti").withColumn("reading_count", F.lit(0).cast("bigint"))
+        changed = now.join(reported, EPISODES.names, "left_anti")
+        changed.unionByName(gone).drop("peak_distance").withColumn("report", F.lit(number).cast("bigint")).write.mode(
+            "append").parquet(self.sink)
+        final.unpersist()
+        valid.unpersist()
+
+
+def _valid(readings: DataFrame) -> DataFrame:
+    """The newest copy of each reading, if it passes the drop rules."""
+    return newest_per_key(readings, ["reading_id"], [F.col("ingested_at").desc()]).where(passes_drop_rules(DROP_RULES))
 
 
 def current_excursions(reports: DataFrame) -> DataFrame:
