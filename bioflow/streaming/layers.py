@@ -12,11 +12,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bioflow.functions.frames import newest_per_key
 from bioflow.operators import equipment as E
 from bioflow.operators import readings as R
 from bioflow.operators import rollups as U
@@ -26,6 +29,9 @@ from bioflow.sources.schemas import BATCHES, EQUIPMENT_READINGS, SENSOR_READINGS
 from bioflow.sources.store import read_or_empty
 
 LOADS = "number bigint, load string, event_date date"
+# Read by layers that are built from raw rows without repeats.
+ONCE = "once"
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 DATED = [T.StructField("load", T.StringType()), T.StructField("event_date", T.DateType())]
 
 
@@ -42,6 +48,8 @@ class Layer:
 class Source:
     """A raw table, the column that dates its rows, and its layers in the order in which they are written.
 
+    ``once`` frees the raw rows of repeats, as the layers that read ``ONCE``
+    would each do for themselves.
     ``moving_key`` names the key of records whose newer version may carry
     another date; their stored versions are then compared over all dates.
     """
@@ -49,10 +57,11 @@ class Source:
     schema: T.StructType
     time: str
     layers: dict[str, Layer]
+    once: Callable[[DataFrame], DataFrame] | None = None
     moving_key: str | None = None
 
     def layer_schema(self, spark: SparkSession, name: str | None) -> T.StructType:
-        if name is None:
+        if name in (None, ONCE):
             return self.schema
         layer = self.layers[name]
         return layer.build(spark.createDataFrame([], self.layer_schema(spark, layer.reads)), None).schema
@@ -60,18 +69,18 @@ class Source:
 
 SOURCES = {
     "sensor_readings": Source(SENSOR_READINGS, "sensor_timestamp", {
-        "validate_sensor_readings": Layer(R.validate_sensor_readings, "sensor_timestamp"),
-        "quarantine_readings": Layer(lambda raw, as_of: R.quarantine_readings(raw), "sensor_timestamp"),
+        "validate_sensor_readings": Layer(R.validate_sensor_readings, "sensor_timestamp", ONCE),
+        "quarantine_readings": Layer(lambda raw, as_of: R.quarantine_readings(raw), "sensor_timestamp", ONCE),
         "hourly_metrics": Layer(lambda valid, as_of: U.hourly_metrics(valid), "hour_start",
                                 "validate_sensor_readings"),
         "contamination_risk": Layer(lambda valid, as_of: U.contamination_risk(valid), "window_start",
                                     "validate_sensor_readings"),
         "data_quality": Layer(lambda raw, as_of: U.data_quality(raw), "hour_start"),
-    }),
+    }, once=lambda raw: newest_per_key(raw, ["reading_id"], [F.col("ingested_at").desc()])),
     "equipment_readings": Source(EQUIPMENT_READINGS, "sensor_timestamp", {
-        "equipment_health": Layer(lambda raw, as_of: E.equipment_health(raw), "sensor_timestamp"),
-        "maintenance_schedule": Layer(E.maintenance_schedule, "sensor_timestamp"),
-    }),
+        "equipment_health": Layer(lambda raw, as_of: E.equipment_health(raw), "sensor_timestamp", ONCE),
+        "maintenance_schedule": Layer(E.maintenance_schedule, "sensor_timestamp", ONCE),
+    }, once=E.equipment_health),
     "batches": Source(BATCHES, "start_date", {
         "current_batches": Layer(lambda raw, as_of: current_batches(raw), "start_date"),
     }, moving_key="batch_id"),
@@ -88,6 +97,12 @@ def _read_dated(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return read_or_empty(spark, path, T.StructType(schema.fields + DATED))
 
 
+def _dates(written: DataFrame) -> list[date | None]:
+    """The dates of a written load, from the names of its folders, so that none of its rows are read."""
+    names = {path.rpartition("/event_date=")[2].partition("/")[0] for path in written.inputFiles()}
+    return [None if name == NO_DATE else date.fromisoformat(name) for name in names]
+
+
 def _of_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
     """Rows of the given loads; these few go to the rows, as a shuffle would bring all rows of a load into one task."""
     return rows.join(F.broadcast(loads), loads.columns, "left_semi")
@@ -104,20 +119,28 @@ def _refresh(source: Source, home: str, as_of) -> Callable[[DataFrame, int], Non
         _write_dated(landed, source.time, f"{home}/landed", load)
         finished = loads.select("load").union(spark.createDataFrame([(load,)], "load string")).distinct()
         stored = _of_loads(_read_dated(spark, f"{home}/landed", source.schema), finished)
-        touched = stored.where(F.col("load") == load)
-        if source.moving_key:
-            touched = stored.join(touched.select(source.moving_key), source.moving_key, "left_semi")
         # One value per calendar day, used to read only those days' folders.
-        dates = [row["event_date"] for row in touched.select("event_date").distinct().collect()]
+        if source.moving_key:
+            touched = stored.join(stored.where(F.col("load") == load).select(source.moving_key), source.moving_key, "left_semi")
+            dates = [row["event_date"] for row in touched.select("event_date").distinct().collect()]
+        else:
+            dates = _dates(_read_dated(spark, f"{home}/landed/load={load}", source.schema))
         if not dates:
             return
         rows = stored if source.moving_key else stored.where(F.col("event_date").isin(dates))
         inputs = {None: rows.select(*source.schema.names)}
-        for name, layer in source.layers.items():
-            fresh = layer.build(inputs[layer.reads], as_of)
-            path = f"{home}/layers/{name}"
-            _write_dated(fresh.where(F.to_date(layer.time).isin(dates)), layer.time, path, load)
-            inputs[name] = spark.read.schema(fresh.schema).parquet(f"{path}/load={load}").select(*fresh.columns)
+        if source.once:
+            # Kept parted by reading id, so that the layers built from them neither read nor shuffle the raw rows again.
+            inputs[ONCE] = source.once(inputs[None]).persist(StorageLevel.DISK_ONLY)
+        try:
+            for name, layer in source.layers.items():
+                fresh = layer.build(inputs[layer.reads], as_of)
+                path = f"{home}/layers/{name}"
+                _write_dated(fresh.where(F.to_date(layer.time).isin(dates)), layer.time, path, load)
+                inputs[name] = spark.read.schema(fresh.schema).parquet(f"{path}/load={load}").select(*fresh.columns)
+        finally:
+            if source.once:
+                inputs[ONCE].unpersist()
         (spark.createDataFrame([(number, load, day) for day in dates], LOADS).coalesce(1)
          .write.mode("append").parquet(f"{home}/loads"))
 

@@ -7,6 +7,7 @@ import json
 import math
 import os
 import tempfile
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -222,6 +223,36 @@ def test_layers_are_read_without_a_shuffle_of_their_rows(spark):
             spark.conf.set(name, value)
 
 
+def test_layers_of_single_readings_share_one_removal_of_repeats(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="bioflow-test-")
+    # Made-up readings: 1 was corrected, 2 was spoilt, 3 came twice, 4 has no time and 5 no temperature.
+    rows = spark.createDataFrame(
+        [(1, 10, 99.0, 1), (1, 10, 37.0, 2), (2, 20, 37.0, 1), (2, 20, 99.0, 2), (3, 90000, 37.0, 1), (3, 90000, 37.0, 1),
+         (4, None, 37.0, 1), (5, 50, None, 1)], "reading_id bigint, s bigint, temperature double, landed bigint")
+    rows.selectExpr("reading_id", "timestamp_seconds(s) AS sensor_timestamp", "'BR-1' AS bioreactor_id", "temperature",
+                    "7D AS ph", "50D AS dissolved_oxygen", "timestamp_seconds(landed) AS ingested_at"
+                    ).write.parquet(f"{root}/landing")
+    source, built = layers.SOURCES["sensor_readings"], {}
+
+    def watched(name, layer):
+        def build(raw, as_of):
+            built[name] = raw.storageLevel.useDisk
+            return layer.build(raw, as_of)
+        return replace(layer, build=build)
+
+    monkeypatch.setitem(layers.SOURCES, "sensor_readings",
+                        replace(source, layers={name: watched(name, layer) for name, layer in source.layers.items()}))
+    layers.refresh_layers(spark, "sensor_readings", f"{root}/landing", f"{root}/layers")
+    assert {name for name, kept in built.items() if kept} == {"validate_sensor_readings", "quarantine_readings"}
+
+    def ids(layer):
+        return sorted(r.reading_id for r in layers.read_layer(spark, f"{root}/layers", layer).collect())
+
+    assert ids("validate_sensor_readings") == [1, 3] and ids("quarantine_readings") == [2, 5]
+    quality = layers.read_layer(spark, f"{root}/layers", "data_quality")
+    assert sorted(r.total_records for r in quality.collect()) == [2, 5]
+
+
 class _EveryWindowFlagged:
     def score(self, windows, keep):
         return windows.select(*keep, F.lit(-1.0).alias("anomaly_score"), F.lit(1).alias("is_anomaly"))
