excursions: stitch runs over hour edges without joins

Symptom: The readings were shuffled by reactor and hour twice, and once more only to list the hours, because runs were stitched over the edges of hours by two joins.
Evidence: On 2.2 million readings (0.07 GB) it shuffled 302 MB in a plan of 13 exchanges and took 896 CPU seconds a GB.
Fix: An hour that begins in specification keeps a row among the runs at its edges, so one ordered pass finds the neighbours of each run; readings are dealt out before the figures for them are worked out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 866 -> 806 s, shuffle 3.15 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 13 -> 27 s, peak JVM execution memory of a task 554 -> 705 MB; at 6 GB of input CPU 3509 -> 2753 s, shuffle 20.05 -> 11.80 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 13 -> 27 s, peak JVM execution memory of a task 537 -> 638 MB; with hot keys, at 1 GB of input CPU 874 -> 763 s, shuffle 3.15 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 554 -> 705 MB.

@@ -193,9 +193,13 @@ def excursion_runs(valid: DataFrame, bucket: str = "hour") -> DataFrame:
     (an hour by default), so a reactor holding a large share of all rows
     still spreads over many tasks.  Runs are found inside each bucket; runs
     touching a bucket edge are then stitched on the much smaller table of
-    edge runs.
+    edge runs.  A bucket that begins in specification has a row there too, so
+    that a run's neighbours are the rows before and after it.
     """
-    valid = valid.withColumn("day", F.date_trunc(bucket, "sensor_timestamp"))
+    day = F.date_trunc(bucket, "sensor_timestamp")
+    # Dealt out here, so that only the readings travel and not what is worked out from them.
+    valid = (valid.select("bioreactor_id", "sensor_timestamp", "reading_id", *[name for name, *_ in EXCURSION_SPECS])
+             .repartition("bioreactor_id", day).withColumn("day", day))
     whole_w = Window.partitionBy("bioreactor_id", "day")
     day_w = whole_w.orderBy("sensor_timestamp", "reading_id")
     so_far = day_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -207,50 +211,48 @@ def excursion_runs(valid: DataFrame, bucket: str = "hour") -> DataFrame:
                         F.greatest(low - value, value - high).alias("distance"),
                         F.sum(F.when(inside, 1).otherwise(0)).over(so_far).alias("breaks"))
 
-    # All parameters share one ordered pass; only readings out of a specification get a row per parameter.
+    # All parameters share one ordered pass; only readings out of a specification, and the first of a bucket, get a
+    # row per parameter.
     checks = valid.select("bioreactor_id", "day", "sensor_timestamp", "reading_id",
                           F.row_number().over(day_w).alias("pos"), F.count("*").over(whole_w).alias("day_rows"),
                           F.array(*[check(*spec) for spec in EXCURSION_SPECS]).alias("checks"))
-    marked = checks.withColumn("c", F.explode(F.filter("checks", lambda c: c["out"]))).select(
+    marked = checks.withColumn("c", F.explode(F.filter("checks", lambda c: c["out"] | (F.col("pos") == 1)))).select(
         "bioreactor_id", "day", "sensor_timestamp", "reading_id", "pos", "day_rows", "c.*")
     peak_order = F.struct(F.col("distance"), -F.unix_micros("sensor_timestamp"), -F.col("reading_id"))
     local = (marked
-             .groupBy("bioreactor_id", "parameter", "day", "breaks")
+             .groupBy("bioreactor_id", "parameter", "day", "breaks", "out")
              .agg(F.min("sensor_timestamp").alias("start_time"),
                   F.max("sensor_timestamp").alias("end_time"),
                   F.count("*").alias("reading_count"),
                   F.max_by("value", peak_order).alias("peak_value"),
                   F.max_by("distance", peak_order).alias("peak_distance"),
                   F.max_by("sensor_timestamp", peak_order).alias("peak_time"),
-                  (F.min("pos") == 1).alias("touches_start"),
+                  F.min("pos").alias("first_pos"),
                   (F.max("pos") == F.max("day_rows")).alias("touches_end")))
-    # Runs touching no bucket edge are whole episodes.  Only runs at an edge
+    # Runs touching no bucket edge are whole episodes.  Only rows at an edge
     # (at most two per reactor, parameter and bucket) are stitched, so the
     # ordered pass below grows with the number of buckets, not of readings.
-    edge = F.col("touches_start") | F.col("touches_end")
+    touches_start = F.col("first_pos") == 1
+    edge = touches_start | F.col("touches_end")
     inner = local.where(~edge).select("bioreactor_id", "parameter", "start_time", "end_time", "reading_count",
                                       "peak_value", "peak_distance", F.lit(False).alias("from_first"),
                                       F.lit(False).alias("to_last"))
-    edges = local.where(edge)
-    # The buckets with readings before and after each bucket of a reactor.
-    in_order = Window.partitionBy("bioreactor_id").orderBy("day")
-    days = valid.select("bioreactor_id", "day").distinct().withColumns(
-        {"prev_day": F.lag("day").over(in_order), "next_day": F.lead("day").over(in_order)})
-    open_ends = (edges.where("touches_end")
-                 .select("bioreactor_id", "parameter", F.col("day").alias("prev_day"), F.lit(True).alias("prev_open")))
-    linked = (edges.join(days, ["bioreactor_id", "day"], "left")
-              .join(open_ends, ["bioreactor_id", "parameter", "prev_day"], "left")
-              .withColumn("continues", F.col("touches_start") & F.coalesce(F.col("prev_open"), F.lit(False))))
-    run_w = (Window.partitionBy("bioreactor_id", "parameter").orderBy("start_time")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    stitched = linked.withColumn("episode", F.sum(F.when(F.col("continues"), 0).otherwise(1)).over(run_w))
+    in_order = Window.partitionBy("bioreactor_id", "parameter").orderBy("day", "first_pos")
+    # Buckets without a reactor or a time have no neighbours.
+    placed = F.col("bioreactor_id").isNotNull() & F.col("day").isNotNull()
+    linked = local.where(edge).withColumns({
+        "prev_day": F.when(placed, F.lag("day").over(in_order)), "next_day": F.when(placed, F.lead("day").over(in_order)),
+        "prev_open": F.lag(F.col("out") & F.col("touches_end")).over(in_order)})
+    continues = touches_start & F.col("prev_day").isNotNull() & F.col("prev_open")
+    run_w = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stitched = linked.withColumn("episode", F.sum(F.when(continues, 0).otherwise(1)).over(run_w)).where("out")
     joined = (stitched.groupBy("bioreactor_id", "parameter", "episode")
               .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
                    F.sum("reading_count").alias("reading_count"),
                    F.max_by("peak_value", F.struct(F.col("peak_distance"), -F.unix_micros("peak_time")))
                    .alias("peak_value"),
                    F.max("peak_distance").alias("peak_distance"),
-                   F.bool_or(F.col("touches_start") & F.col("prev_day").isNull()).alias("from_first"),
+                   F.bool_or(touches_start & F.col("prev_day").isNull()).alias("from_first"),
                    F.bool_or(F.col("touches_end") & F.col("next_day").isNull()).alias("to_last"))
               .drop("episode"))
     return inner.unionByName(joined)

@@ -225,6 +225,23 @@ def test_excursions_across_bucket_edges_against_brute_force(spark, bucket):
     assert got == sorted(want)
 
 
+def test_excursions_are_stitched_from_one_pass_over_the_hours(spark):
+    from bioflow.operators.readings import excursion_runs
+    # Made-up minutes of the day and temperatures; rows without a reactor or a time are never joined over an hour's edge.
+    rows = [("BR-1", 50, 39.0), ("BR-1", 70, 38.0), ("BR-1", None, 39.0), ("BR-2", 50, 38.0), ("BR-2", 70, 37.0),
+            ("BR-2", 130, 38.0), ("BR-2", 310, 39.0), (None, 50, 38.0), (None, 70, 38.0)]
+    valid = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                  "reading_id bigint, bioreactor_id string, minute int, temperature double").selectExpr(
+        "*", "timestamp_seconds(60 * minute) AS sensor_timestamp", "7D AS ph", "45D AS dissolved_oxygen")
+    runs = excursion_runs(valid)
+    assert "Join" not in runs._jdf.queryExecution().executedPlan().toString()
+    got = {(r.bioreactor_id, r.minute, r.reading_count, r.peak_value, r.from_first, r.to_last)
+           for r in runs.withColumn("minute", F.unix_seconds("start_time") / 60).collect()}
+    assert got == {("BR-1", 50, 2, 39.0, True, True), ("BR-1", None, 1, 39.0, True, True),
+                   ("BR-2", 50, 1, 38.0, True, False), ("BR-2", 130, 2, 39.0, False, True),
+                   (None, 50, 1, 38.0, True, True), (None, 70, 1, 38.0, True, True)}
+
+
 def test_growth_phase_and_factor_follow_the_cut_points(spark):
     from bioflow.functions.rules import growth_factor, growth_phase
     ages = [None, -1.0, 0.0, 23.999, 24.0, 60.0, 95.999, 96.0, 143.5, 144.0, 168.0, 500.0]
