@@ -52,8 +52,9 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, whether silver and quarantine hold every landed reading once; rows that differ are written as a table."""
     raw = tables(spark, folder).sensor_readings
     differences = C.layer_differences(raw, *newest_layers(spark, folder))
+    # Written as grouped: folders for rows that differ would need one more shuffle of all rows.
     counted = written(spark, folder, differences.withColumn("differs", F.expr("missing + unexpected > 0")),
-                      "layer_differences", ["differs"])
+                      "layer_differences")
     return C.layer_reconciliation(counted)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import tempfile
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from bioflow.operators import intervals, messages, probes, reconciliation
 from bioflow.operators.readings import checked_readings, rejected_rows, valid_rows
-from bioflow.plans.common import DEFAULT_AS_OF
+from bioflow.plans import readings as plans
+from bioflow.plans.common import DEFAULT_AS_OF, store
 from bioflow.sources.schemas import ALERTS, DEVICE_MESSAGES, PROCESS_STEPS, SENSOR_READINGS
 from bioflow.sources.tables import read_table
 from tests.conftest import assert_frames_match, duck
@@ -149,3 +151,16 @@ def test_reconciliation_counts_what_differs(spark):
     assert sums(silver.union(silver.where("reading_id = 5"))) == [(4, 2, 2, 0, 0), (1, 2, 0, 0, 1)]
     changed = silver.withColumn("ph", F.when(F.col("reading_id") == 2, 7.01).otherwise(F.col("ph")))
     assert sums(changed) == [(4, 2, 2, 1, 1), (1, 1, 0, 0, 0)]
+
+
+def test_reconciliation_keeps_the_rows_that_differ(spark):
+    folder = tempfile.mkdtemp(prefix="bioflow-test-")
+    table(spark, SENSOR_READINGS, [reading(1, 0), reading(2, 1, ph=None)]).write.parquet(f"{folder}/sensor_readings.parquet")
+    assert [tuple(r)[1:] for r in plans.layer_reconciliation(spark, folder).collect()] == [(2, 1, 1, 0, 0)]
+    # A reading that lands after the layers were written is in neither.
+    table(spark, SENSOR_READINGS, [reading(3, 2)]).write.mode("append").parquet(f"{folder}/sensor_readings.parquet")
+    assert [tuple(r)[1:] for r in plans.layer_reconciliation(spark, folder).collect()] == [(3, 1, 1, 1, 0)]
+    stored = store(spark, folder).read("layer_differences")
+    assert stored.count() == 3 and [(r.reading_id, r.missing) for r in stored.where("differs").collect()] == [(3, 1)]
+    # The rows are written where they were counted, not shuffled once more by whether they differ.
+    assert not any("/differs=" in path for path in stored.inputFiles())
